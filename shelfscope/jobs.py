@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans import dimensions, history, market, quality, staging
+from shelfscope.plans import dimensions, history, market, monitoring, quality, staging, trends
 from shelfscope.plans.models import rebuild_models as _rebuild
 from shelfscope.session import scratch_path
 from shelfscope.sources.tables import raw_snapshots
@@ -198,3 +198,63 @@ def category_brand_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_percentile_in_category(spark: SparkSession, folder: str) -> DataFrame:
     return market.price_percentile_in_category(_cur(spark, folder))
+
+
+# Trends -------------------------------------------------------------------
+
+def price_trend_wow(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.price_trend_wow(_fact(spark, folder))
+
+
+def review_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.review_velocity(_fact(spark, folder))
+
+
+def observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.observation_gaps(_fact(spark, folder))
+
+
+def biggest_price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.biggest_price_moves(_fact(spark, folder))
+
+
+def stock_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.stock_transitions(_fact(spark, folder))
+
+
+def supply_trend_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.supply_trend_weekly(_fact(spark, folder))
+
+
+def product_churn_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.product_churn_weekly(_fact(spark, folder))
+
+
+def category_price_trend_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.category_price_trend_weekly(_fact(spark, folder))
+
+
+def launch_readiness_history(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.launch_readiness_history(_fact(spark, folder))
+
+
+def daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.daily_coverage(_stg(spark, folder))
+
+
+# Load monitoring ----------------------------------------------------------
+
+def source_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.source_file_quality(raw_snapshots(spark, folder))
+
+
+def column_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.column_parse_failures(raw_snapshots(spark, folder))
+
+
+def repeated_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.repeated_raw_rows(raw_snapshots(spark, folder))
+
+
+def currency_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.currency_mix(_stg(spark, folder))
