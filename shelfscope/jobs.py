@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.plans import dimensions, history, market, monitoring, quality, staging, trends
 from shelfscope.plans.models import rebuild_models as _rebuild
 from shelfscope.session import scratch_path
-from shelfscope.sources.tables import raw_snapshots
+from shelfscope.sources import archives, landing
+from shelfscope.streaming import streams
+from shelfscope.sources.tables import raw_snapshots, read_table
 
 
 def _stg(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,3 +260,33 @@ def repeated_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def currency_mix(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.currency_mix(_stg(spark, folder))
+
+
+# Ingestion ----------------------------------------------------------------
+
+def extract_new_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands new archives of the folder's archive table into a fresh landing
+    folder, skipping names the folder's landing table already has."""
+    entries = read_table(spark, folder, "archive_entries")
+    landed = read_table(spark, folder, "landing_files").select("file_name")
+    return archives.extract_new_archives(entries, landed, scratch_path(spark, "landing"), scratch_path(spark, "extract-manifest"))
+
+
+def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.header_drift_report(read_table(spark, folder, "landing_files"))
+
+
+# Streaming ----------------------------------------------------------------
+
+RAW_TABLE_GLOB = "snapshot_rows.parquet"
+
+
+def stream_clean_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the folder's raw table into a fresh staging target."""
+    run = scratch_path(spark, "stream-staging")
+    return streams.stream_clean_snapshots(spark, folder, f"{run}/table", f"{run}/checkpoint", file_glob=RAW_TABLE_GLOB)
+
+
+def stream_daily_category_prices(spark: SparkSession, folder: str) -> DataFrame:
+    run = scratch_path(spark, "stream-daily")
+    return streams.stream_daily_category_prices(spark, folder, f"{run}/log", f"{run}/checkpoint", file_glob=RAW_TABLE_GLOB)
