@@ -15,7 +15,7 @@ from shelfscope.plans import dimensions, history, market, monitoring, quality, s
 from shelfscope.plans.models import rebuild_models as _rebuild
 from shelfscope.session import scratch_path
 from shelfscope.sources import archives, landing
-from shelfscope.streaming import streams
+from shelfscope.streaming import incremental, streams
 from shelfscope.sources.tables import raw_snapshots, read_table
 
 
@@ -290,3 +290,24 @@ def stream_clean_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_category_prices(spark: SparkSession, folder: str) -> DataFrame:
     run = scratch_path(spark, "stream-daily")
     return streams.stream_daily_category_prices(spark, folder, f"{run}/log", f"{run}/checkpoint", file_glob=RAW_TABLE_GLOB)
+
+
+def _loads_per_batch(raw: DataFrame, batches: int) -> int:
+    loads = raw.select("_loaded_at").distinct().count()
+    return max(1, -(-loads // batches))
+
+
+def upsert_product_dimension(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Merges the folder's raw table into a fresh dimension in `batches` batches
+    of load times, oldest first."""
+    raw = raw_snapshots(spark, folder)
+    run = scratch_path(spark, "dimension")
+    return incremental.upsert_product_dimension(raw, f"{run}/state", f"{run}/progress", _loads_per_batch(raw, batches))
+
+
+def incremental_price_history(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Maintains a fresh fact table from the folder's raw table in `batches`
+    batches of load times, oldest first."""
+    raw = raw_snapshots(spark, folder)
+    run = scratch_path(spark, "history")
+    return incremental.incremental_price_history(raw, f"{run}/store", f"{run}/fact", f"{run}/progress", _loads_per_batch(raw, batches))

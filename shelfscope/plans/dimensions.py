@@ -11,6 +11,11 @@ from shelfscope.plans.staging import STAGING_SQL
 from shelfscope.schemas import PRODUCT_DIM_COLUMNS
 
 
+def dimension_order() -> list:
+    """Latest snapshot date first (undated last), then the fact-table order."""
+    return [F.col("snapshot_date").desc_nulls_last(), *tie_order()]
+
+
 def build_product_dimension(stg: DataFrame) -> DataFrame:
     """One row per product with the attributes of its latest staging row.
 
@@ -19,8 +24,7 @@ def build_product_dimension(stg: DataFrame) -> DataFrame:
     row: NULLs are not filled from older rows. The top-1 selection is cut on
     the map side before the shuffle, so a hot product moves only one row per task.
     """
-    order = [F.col("snapshot_date").desc_nulls_last(), *tie_order()]
-    return first_per_group(stg, ["product_id"], order).select(*PRODUCT_DIM_COLUMNS)
+    return first_per_group(stg, ["product_id"], dimension_order()).select(*PRODUCT_DIM_COLUMNS)
 
 
 def build_category_dimension(dim: DataFrame) -> DataFrame:

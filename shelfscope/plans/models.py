@@ -54,3 +54,19 @@ def check_published_models(spark, warehouse: str) -> DataFrame:
     """Run the six declared tests on the published marts."""
     paths = model_paths(warehouse)
     return run_quality_tests(spark.read.parquet(paths[FACT_MODEL]), spark.read.parquet(paths[PRODUCT_DIM_MODEL]))
+
+
+def _rebuild_sql() -> str:
+    from shelfscope.plans.dimensions import PRODUCT_DIMENSION_SQL
+    from shelfscope.plans.history import PRICE_HISTORY_SQL
+    from shelfscope.plans.staging import STAGING_SQL
+
+    return f"""
+SELECT 'stg_product_snapshots' AS model, 'view' AS kind, (SELECT count(*) FROM ({STAGING_SQL})) AS rows
+UNION ALL SELECT 'fct_weekly_snapshots', 'table', (SELECT count(*) FROM ({PRICE_HISTORY_SQL}))
+UNION ALL SELECT 'dim_products', 'table', (SELECT count(*) FROM ({PRODUCT_DIMENSION_SQL}))
+"""
+
+
+# Rows per model of the transform run, in plain SQL.
+REBUILD_MODELS_SQL = _rebuild_sql()
