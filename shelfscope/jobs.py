@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans import dimensions, history, market, monitoring, quality, staging, trends
+from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, quality, sketches, staging, trends
 from shelfscope.plans.models import rebuild_models as _rebuild
 from shelfscope.session import scratch_path
 from shelfscope.sources import archives, landing
@@ -311,3 +311,33 @@ def incremental_price_history(spark: SparkSession, folder: str, batches: int = 4
     raw = raw_snapshots(spark, folder)
     run = scratch_path(spark, "history")
     return incremental.incremental_price_history(raw, f"{run}/store", f"{run}/fact", f"{run}/progress", _loads_per_batch(raw, batches))
+
+
+# Sketches, grouping and learning -------------------------------------------
+
+def approx_distinct_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_products_by_category(_stg(spark, folder))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_price_quantiles_by_category(_stg(spark, folder))
+
+
+def approx_top_brands(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_brands(_stg(spark, folder))
+
+
+def same_product_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.same_product_groups(_dim(spark, folder))
+
+
+def category_from_name(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.category_from_name(_dim(spark, folder))
+
+
+def next_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.next_price_forecast(_fact(spark, folder))
+
+
+def product_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.product_segments(_cur(spark, folder))
