@@ -55,7 +55,7 @@ def category_from_name(dim: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
     predicted_category (always a category of some training product).
     """
     labelled = F.col("category").isNotNull() & (F.col("category") != "")
-    prods = dim.select("product_id", "product_name", "brand_name", "category", labelled.alias("_lab"), held_out_flag().alias("held_out"))
+    prods = dim.select("product_id", "product_name", "brand_name", "category", labelled.alias("_lab"), (labelled & held_out_flag()).alias("held_out"))
     train = prods.where(F.col("_lab") & ~F.col("held_out"))
     target = prods.where(~F.col("_lab") | F.col("held_out")).select("product_id", "held_out", "product_name", "brand_name")
 

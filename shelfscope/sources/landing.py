@@ -33,9 +33,28 @@ def landing_entries(files: DataFrame) -> DataFrame:
     )
 
 
+def _empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Zero-length files of a folder, which file scans skip, from the folder
+    listing (metadata only), as landing entries with empty content."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(landing_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    if fs.exists(path):
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if st.isFile() and st.getLen() == 0 and not name.startswith(("_", ".")):
+                rows.append((st.getPath().toString(), name, 0, st.getModificationTime()))
+    schema = "path string, file_name string, length bigint, modified_ms bigint"
+    return spark.createDataFrame(rows, schema).select(
+        "path", "file_name", "length", F.timestamp_millis("modified_ms").alias("modified"), F.lit("").alias("content")
+    )
+
+
 def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List a landing folder (top level) as (path, file_name, length, modified, content)."""
-    return landing_entries(spark.read.format("binaryFile").load(landing_dir))
+    files = landing_entries(spark.read.format("binaryFile").load(landing_dir))
+    return files.unionByName(_empty_files(spark, landing_dir))
 
 
 def csv_files(landing: DataFrame) -> DataFrame:
