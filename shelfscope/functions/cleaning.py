@@ -16,7 +16,6 @@ RATING_PATTERN = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?$"
 
 # The only accepted scrape time shape: yyyy-mm-ddThh:mm:ssZ, always UTC.
 SCRAPED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-SCRAPED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
 def _col(c) -> Column:
@@ -61,18 +60,19 @@ def parse_scraped_at(text) -> Column:
     """Scrape time as a UTC instant when the trimmed text is exactly
     yyyy-mm-ddThh:mm:ssZ and a valid time; otherwise NULL.
 
-    The zone is read from the trailing 'Z', so the session time zone does not
-    change the result.
+    Once the shape is checked, Spark's ISO-8601 cast parses it (it rejects
+    impossible days and hours); the trailing 'Z' fixes the zone, so the session
+    time zone does not change the result.
     """
     t = utrim(text)
-    return F.when(t.rlike(SCRAPED_AT_PATTERN), F.try_to_timestamp(t, F.lit(SCRAPED_AT_FORMAT)))
+    return F.when(t.rlike(SCRAPED_AT_PATTERN), t.try_cast("timestamp"))
 
 
 def derive_snapshot_date(text) -> Column:
     """UTC calendar date of a valid scrape time, taken from its own text so it
     does not depend on the session time zone."""
     t = utrim(text)
-    return F.when(parse_scraped_at(text).isNotNull(), F.to_date(F.substring(t, 1, 10)))
+    return F.when(parse_scraped_at(text).isNotNull(), F.substring(t, 1, 10).try_cast("date"))
 
 
 def cast_loaded_at(text) -> Column:

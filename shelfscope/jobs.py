@@ -13,10 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, quality, sketches, staging, trends
 from shelfscope.plans.models import rebuild_models as _rebuild
-from shelfscope.session import scratch_path
+from shelfscope.session import configure, scratch_path
 from shelfscope.sources import archives, landing
 from shelfscope.streaming import incremental, streams
-from shelfscope.sources.tables import raw_snapshots, read_table
+from shelfscope.sources import tables
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, read with the library's session settings applied."""
+    return tables.read_table(configure(spark), folder, name)
+
+
+def raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's raw table, read with the library's session settings applied."""
+    return tables.raw_snapshots(configure(spark), folder)
 
 
 def _stg(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +82,19 @@ def rebuild_models(spark: SparkSession, folder: str) -> DataFrame:
 
 # Data tests ----------------------------------------------------------------
 
-def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
+def _materialized_models(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Fact and dimension written once to the checkpoint folder, so the checks
+    that follow read them instead of rebuilding them per check."""
     stg = _stg(spark, folder)
-    return quality.run_quality_tests(history.build_price_history(stg), dimensions.build_product_dimension(stg))
+    return history.build_price_history(stg).checkpoint(), dimensions.build_product_dimension(stg).checkpoint()
+
+
+def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.run_quality_tests(*_materialized_models(spark, folder))
 
 
 def duplicate_key_values(spark: SparkSession, folder: str) -> DataFrame:
-    stg = _stg(spark, folder)
-    return quality.duplicate_key_values(history.build_price_history(stg), dimensions.build_product_dimension(stg))
+    return quality.duplicate_key_values(*_materialized_models(spark, folder))
 
 
 def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.checks import check_unique, count_duplicate_values, count_nulls, out_of_range
+from shelfscope.operators.checks import check_unique, count_duplicate_values, out_of_range
 from shelfscope.plans.dimensions import PRODUCT_DIMENSION_SQL
 from shelfscope.plans.history import PRICE_HISTORY_SQL
 from shelfscope.schemas import FACT_COLUMNS, FACT_MODEL, PRODUCT_DIM_MODEL
@@ -41,21 +41,24 @@ ACCEPTED_RANGES = [
 def run_quality_tests(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Six rows (model, column_name, check_name, failures, passed).
 
-    The not-null counts of a model share one aggregate pass over it.
+    Per model, the not-null counts share one aggregate pass and each unique
+    test is one hash aggregate on its column.
     """
     models = {FACT_MODEL: fact, PRODUCT_DIM_MODEL: dim}
     parts = []
-    for model, column, check in DECLARED_TESTS:
-        df = models[model]
-        counted = count_duplicate_values(df, column) if check == "unique" else count_nulls(df, column)
-        parts.append(
-            counted.select(
-                F.lit(model).alias("model"),
-                F.lit(column).alias("column_name"),
-                F.lit(check).alias("check_name"),
+    for model, df in models.items():
+        tests = [(c, k) for m, c, k in DECLARED_TESTS if m == model]
+        nulls = [c for c, k in tests if k == "not_null"]
+        counted = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nulls])
+        for column, check in tests:
+            if check == "unique":
+                result = count_duplicate_values(df, column)
+            else:
+                result = counted.select(F.col(column).alias("failures"))
+            parts.append(result.select(
+                F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
                 F.col("failures").cast("bigint").alias("failures"),
-            )
-        )
+            ))
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", F.col("failures") == 0)
 

@@ -7,12 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution with skew
-# handling and partition coalescing.
+# handling and partition coalescing, and a generated-method size the JVM will
+# still JIT-compile (the cleaning projection is wide; above 8000 bytes of
+# bytecode the JVM would interpret the whole-stage method, so Spark compiles
+# the stage expression by expression instead).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -4,7 +4,8 @@ before the shuffle, and filters reach the Parquet scan."""
 from shelfscope.plans.dimensions import build_product_dimension
 from shelfscope.plans.history import build_price_history
 from shelfscope.plans.staging import build_staging
-from shelfscope.sources.tables import raw_snapshots
+from shelfscope.schemas import RAW_COLUMNS
+from shelfscope.sources.tables import raw_snapshots, read_table, spread_small_scan
 from support import table_folder
 
 
@@ -13,12 +14,19 @@ def plan_text(df):
 
 
 def test_staging_has_no_shuffle_and_pushes_identity_filter(spark):
-    stg = build_staging(raw_snapshots(spark, table_folder("sf0.001")))
+    stg = build_staging(read_table(spark, table_folder("sf0.001"), "snapshot_rows").select(*RAW_COLUMNS))
     text = plan_text(stg)
     assert "Exchange" not in text
     assert "IsNotNull(name)" in text and "IsNotNull(sku)" in text
 
 
+def test_small_scans_are_spread_and_large_ones_left_alone(spark):
+    small = read_table(spark, table_folder("sf0.001"), "snapshot_rows")
+    assert "RoundRobinPartitioning" in plan_text(spread_small_scan(small))
+    wide = small.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_small_scan(wide) is wide
+
+
 def test_fact_limits_groups_before_shuffle(spark):
     stg = build_staging(raw_snapshots(spark, table_folder("sf0.001")))
     text = plan_text(build_price_history(stg))

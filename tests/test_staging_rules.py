@@ -54,6 +54,11 @@ CASES = [
     ("scrapedDate", "2025-01-06", "snapshot_date", None),
     ("scrapedDate", "2025-02-30T10:00:00Z", "snapshot_date", None),
     ("scrapedDate", "2025-01-06 10:00:00", "snapshot_date", None),
+    ("scrapedDate", "2025-01-06T24:00:00Z", "snapshot_date", None),
+    ("scrapedDate", "2025-01-06T10:60:00Z", "snapshot_date", None),
+    ("scrapedDate", "2024-02-29T10:00:00Z", "snapshot_date", dt.date(2024, 2, 29)),
+    ("scrapedDate", "2025-1-6T10:00:00Z", "snapshot_date", None),
+    ("scrapedDate", " 2025-01-06T10:00:00Z\t", "snapshot_date", dt.date(2025, 1, 6)),
     ("scrapedDate", "2025-01-06T10:00:00+00:00", "snapshot_date", None),
     ("currency", " USD", "currency", "USD"),
 ]
