@@ -59,13 +59,19 @@ def has_price(sale: Column, listed: Column) -> Column:
     return (sale > 0) | (listed > 0)
 
 
+def require_identity(raw: DataFrame) -> DataFrame:
+    """Raw rows whose name and SKU are both non-null."""
+    return raw.where(has_identity())
+
+
+def require_price(stg: DataFrame) -> DataFrame:
+    """Staging rows where either parsed price is positive."""
+    return stg.where(has_price(F.col("sale_price"), F.col("listed_price")))
+
+
 def build_staging(raw: DataFrame) -> DataFrame:
     """Clean and type raw snapshot rows; repeated rows stay."""
-    return (
-        raw.where(has_identity())
-        .select(*staging_columns())
-        .where(has_price(F.col("sale_price"), F.col("listed_price")))
-    )
+    return require_price(require_identity(raw).select(*staging_columns()))
 
 
 def rejection_reason() -> Column:

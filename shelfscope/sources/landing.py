@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shelfscope.schemas import RAW_CATALOG_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from shelfscope.sources.conform import append_raw, skip_loaded_files
 from shelfscope.sources.csv_files import parse_catalog_files, read_headers
 
 CSV_SUFFIX = ".csv"
@@ -96,9 +97,8 @@ def load_snapshot_files(landing: DataFrame, raw_path: str, loaded_at: str | None
     spark = landing.sparkSession
     loaded_at = loaded_at or utc_now_iso()
     files = csv_files(landing).select("file_name", "content")
-    done = read_raw_table(spark, raw_path).select(F.col("_source_file").alias("file_name")).distinct()
-    new = files.join(done, "file_name", "left_anti")
-    snapshot_rows_from_files(new, loaded_at).write.mode("append").parquet(raw_path)
+    new = skip_loaded_files(files, read_raw_table(spark, raw_path))
+    append_raw(snapshot_rows_from_files(new, loaded_at), raw_path)
 
     appended = (
         spark.read.parquet(raw_path)
