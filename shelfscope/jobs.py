@@ -356,3 +356,9 @@ def next_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_segments(spark: SparkSession, folder: str) -> DataFrame:
     return learning.product_segments(_cur(spark, folder))
+
+
+# Own additions -------------------------------------------------------------
+
+def category_price_index_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.category_price_index_weekly(_fact(spark, folder))

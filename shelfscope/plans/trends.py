@@ -151,6 +151,38 @@ def launch_readiness_history(fact: DataFrame) -> DataFrame:
     return agg.where(F.col("ready_observations") > 0)
 
 
+def category_price_index_weekly(fact: DataFrame) -> DataFrame:
+    """A chained price index per category (Jevons: geometric mean of price relatives).
+
+    A product's weekly price is its positive sale price on its latest dated row
+    of the Monday-based week, and its category that row's category. A product
+    is matched in a week when it also has a price in the week before; the
+    week's link is the geometric mean of matched products' price relatives,
+    and the index starts at 100 in the category's first priced week and
+    multiplies the links (a week without matches carries the index forward).
+    Columns: category, week_start, priced_products, matched_products,
+    link_pct_change (r2 of (link - 1) * 100, NULL without matches) and
+    price_index (r2).
+    """
+    rows = _dated(fact).where(F.col("sale_price") > 0).select("product_id", "category", "sale_price", "snapshot_date", week_start().alias("week_start"))
+    weekly = rows.groupBy("product_id", "week_start").agg(
+        F.max_by(F.struct("sale_price", "category"), "snapshot_date").alias("_last")
+    ).select("product_id", "week_start", F.col("_last.sale_price").alias("price"), F.col("_last.category").alias("category"))
+    w = Window.partitionBy("product_id").orderBy("week_start")
+    matched = F.lag("week_start").over(w) == F.date_sub("week_start", 7)
+    rel = weekly.select("category", "week_start", F.when(matched, F.log(F.col("price") / F.lag("price").over(w))).alias("_lr"))
+    per_week = rel.groupBy("category", "week_start").agg(
+        F.count(F.lit(1)).alias("priced_products"), F.count("_lr").alias("matched_products"), F.avg("_lr").alias("_mlr")
+    )
+    cw = Window.partitionBy("category").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    level = F.sum(F.coalesce("_mlr", F.lit(0.0))).over(cw)
+    return per_week.select(
+        "category", "week_start", "priced_products", "matched_products",
+        r2((F.exp("_mlr") - 1) * 100).alias("link_pct_change"),
+        r2(F.exp(level) * 100).alias("price_index"),
+    )
+
+
 def daily_coverage(stg: DataFrame) -> DataFrame:
     """Per scrape date: staged rows, products, categories and source files."""
     return stg.where(F.col("snapshot_date").isNotNull()).groupBy("snapshot_date").agg(
@@ -237,6 +269,20 @@ SELECT * FROM (
 ) WHERE ready_observations > 0
 """)
 
+CATEGORY_PRICE_INDEX_WEEKLY_SQL = _with_fct(f"""
+, weekly AS (
+  SELECT product_id, {_WEEK} AS week_start, arg_max(sale_price, snapshot_date) AS price, arg_max(category, snapshot_date) AS category
+  FROM dated WHERE sale_price > 0 GROUP BY 1, 2),
+rel AS (
+  SELECT category, week_start,
+    CASE WHEN lag(week_start) OVER w = week_start - 7 THEN ln(price / lag(price) OVER w) END AS lr
+  FROM weekly WINDOW w AS (PARTITION BY product_id ORDER BY week_start)),
+pw AS (SELECT category, week_start, count(*) AS priced_products, count(lr) AS matched_products, avg(lr) AS mlr FROM rel GROUP BY 1, 2)
+SELECT category, week_start, priced_products, matched_products, {r2_sql('(exp(mlr) - 1) * 100')} AS link_pct_change,
+  {r2_sql('exp(sum(coalesce(mlr, 0.0)) OVER (PARTITION BY category ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) * 100')} AS price_index
+FROM pw
+""".replace("\n, weekly AS", ", weekly AS", 1))
+
 DAILY_COVERAGE_SQL = f"""
 WITH stg AS ({STAGING_SQL})
 SELECT snapshot_date, count(*) AS staged_rows, count(DISTINCT product_id) AS products, count(DISTINCT category) AS categories,
