@@ -31,7 +31,7 @@ PAIRS.update({
     ]
 })
 
-PAIRS.update({n: getattr(trends, n.upper() + "_SQL") for n in ['price_trend_wow', 'review_velocity', 'observation_gaps', 'biggest_price_moves', 'stock_transitions', 'supply_trend_weekly', 'product_churn_weekly', 'category_price_trend_weekly', 'launch_readiness_history', 'daily_coverage']})
+PAIRS.update({n: getattr(trends, n.upper() + "_SQL") for n in ['price_trend_wow', 'review_velocity', 'observation_gaps', 'biggest_price_moves', 'stock_transitions', 'supply_trend_weekly', 'product_churn_weekly', 'category_price_trend_weekly', 'category_price_index_weekly', 'launch_readiness_history', 'daily_coverage']})
 PAIRS.update({n: getattr(monitoring, n.upper() + "_SQL") for n in ['source_file_quality', 'column_parse_failures', 'repeated_raw_rows', 'currency_mix']})
 
 FOLDERS = ["sf0.01", "odd"]
