@@ -6,8 +6,8 @@ are never enumerated; each round computes, per key, the smallest label of its
 items, and per item, the smallest label of its keys (two hash aggregates with
 map-side combining, so a key shared by a third of all items is reduced per
 task). Labels only decrease, and the loop ends when a round changes none. Each
-round's labels are checkpointed to the session's checkpoint folder, which cuts
-the lineage and lets a lost executor recompute one round, not all of them.
+round's labels are written to the session's checkpoint folder and read back,
+which cuts the lineage, so a lost executor costs one round, not all of them.
 """
 
 from __future__ import annotations
@@ -15,21 +15,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.materialize import materialize
+
 MAX_ROUNDS = 100
 
 
 def connected_components(memberships: DataFrame, item: str = "item", key: str = "key",
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(item, component) where component is the smallest item of its component."""
-    edges = memberships.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().checkpoint()
-    labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
+    edges = materialize(memberships.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct(), "edges")
+    labels = materialize(edges.select("item").distinct().withColumn("label", F.col("item")), "labels")
     for _ in range(max_rounds):
         key_label = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_label, "key").groupBy("item").agg(F.min("key_label").alias("proposed"))
-        updated = (
+        updated = materialize(
             labels.join(proposed, "item", "left")
-            .select("item", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("_changed"))
-            .checkpoint()
+            .select("item", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("_changed")),
+            "labels",
         )
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.checks import check_unique, count_duplicate_values, out_of_range
+from shelfscope.operators.checks import check_unique, out_of_range
 from shelfscope.plans.dimensions import PRODUCT_DIMENSION_SQL
 from shelfscope.plans.history import PRICE_HISTORY_SQL
 from shelfscope.schemas import FACT_COLUMNS, FACT_MODEL, PRODUCT_DIM_MODEL
@@ -38,27 +38,45 @@ ACCEPTED_RANGES = [
 ]
 
 
-def run_quality_tests(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Six rows (model, column_name, check_name, failures, passed).
+def _model_checks(df: DataFrame, model: str, tests: list[tuple[str, str]]) -> DataFrame:
+    """All declared checks of one model in one pass: group by the unique-tested
+    key (with map-side combining), counting rows and NULLs of the other tested
+    columns per key, then sum those counts; one row per check."""
+    unique_cols = [c for c, k in tests if k == "unique"]
+    key = unique_cols[0] if unique_cols else None
+    null_cols = [c for c, k in tests if k == "not_null"]
+    if key is None:
+        counted = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in null_cols])
+    else:
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in null_cols if c != key],
+        )
+        aggs = [F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias(f"u_{key}")]
+        for c in null_cols:
+            if c == key:
+                aggs.append(F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias(f"nn_{c}"))
+            else:
+                aggs.append(F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"nn_{c}"))
+        counted = per_key.agg(*aggs)
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(k).alias("check_name"),
+                 F.col(f"u_{c}" if k == "unique" else f"nn_{c}").cast("bigint").alias("failures"))
+        for c, k in tests
+    ]
+    return counted.select(F.explode(F.array(*rows)).alias("r")).select(
+        F.lit(model).alias("model"), "r.column_name", "r.check_name", "r.failures"
+    )
 
-    Per model, the not-null counts share one aggregate pass and each unique
-    test is one hash aggregate on its column.
-    """
+
+def run_quality_tests(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Six rows (model, column_name, check_name, failures, passed), from one
+    grouped pass per model."""
     models = {FACT_MODEL: fact, PRODUCT_DIM_MODEL: dim}
     parts = []
     for model, df in models.items():
         tests = [(c, k) for m, c, k in DECLARED_TESTS if m == model]
-        nulls = [c for c, k in tests if k == "not_null"]
-        counted = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nulls])
-        for column, check in tests:
-            if check == "unique":
-                result = count_duplicate_values(df, column)
-            else:
-                result = counted.select(F.col(column).alias("failures"))
-            parts.append(result.select(
-                F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
-                F.col("failures").cast("bigint").alias("failures"),
-            ))
+        parts.append(_model_checks(df, model, tests))
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("passed", F.col("failures") == 0)
 
