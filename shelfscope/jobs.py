@@ -51,16 +51,24 @@ def build_staging(spark: SparkSession, folder: str) -> DataFrame:
     return _stg(spark, folder)
 
 
-def build_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact(spark, folder)
+def build_price_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the fact table at `target` (default: a fresh folder under the
+    checkpoint root) in full and returns it."""
+    path = target or scratch_path(spark, "fct_weekly_snapshots")
+    history.write_price_history(_fact(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def build_price_history_deduped_first(spark: SparkSession, folder: str) -> DataFrame:
     return history.build_price_history(_stg(spark, folder), dedupe_first=True)
 
 
-def build_product_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return _dim(spark, folder)
+def build_product_dimension(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the product dimension at `target` (default: a fresh folder under
+    the checkpoint root) in full and returns it."""
+    path = target or scratch_path(spark, "dim_products")
+    dimensions.write_dimension(_dim(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def build_category_dimension(spark: SparkSession, folder: str) -> DataFrame:
