@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, quality, sketches, staging, trends
-from shelfscope.plans.models import rebuild_models as _rebuild
+from shelfscope.plans.models import check_published_models, rebuild_models as _rebuild
 from shelfscope.session import configure, scratch_path
 from shelfscope.sources import archives, landing
 from shelfscope.streaming import incremental, streams
@@ -91,8 +91,11 @@ def rebuild_models(spark: SparkSession, folder: str) -> DataFrame:
 # Data tests ----------------------------------------------------------------
 
 def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
-    stg = _stg(spark, folder)
-    return quality.run_quality_tests(history.build_price_history(stg), dimensions.build_product_dimension(stg))
+    """Rebuilds the marts (a transform run into a fresh warehouse folder), then
+    runs the six declared tests on the published tables."""
+    warehouse = scratch_path(spark, "warehouse")
+    _rebuild(raw_snapshots(spark, folder), warehouse)
+    return check_published_models(spark, warehouse)
 
 
 def duplicate_key_values(spark: SparkSession, folder: str) -> DataFrame:
