@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.cleaning import parse_in_stock, parse_price, parse_rating, parse_review_count, parse_scraped_at
 from shelfscope.functions.metrics import r2, safe_pct
-from shelfscope.functions.sql import r2_sql
+from shelfscope.functions.sql import r2_sql, utrim_sql
 from shelfscope.plans.staging import (
     MISSING_IDENTITY,
     NO_PRICE,
@@ -20,9 +20,9 @@ from shelfscope.plans.staging import (
     STAGING_SQL,
     has_identity,
     rejection_reason,
-    staging_columns,
+    staging_column,
 )
-from shelfscope.schemas import RAW_CATALOG_COLUMNS, STAGING_COLUMNS as STAGING_NAMES
+from shelfscope.schemas import RAW_CATALOG_COLUMNS
 
 # Typed raw columns and the staging rule that parses each.
 PARSED_COLUMNS = [
@@ -44,7 +44,7 @@ def source_file_quality(raw: DataFrame) -> DataFrame:
     rows, staged products, distinct loads and the staged scrape-time span."""
     rows = raw.select(
         "_source_file", "_loaded_at", rejection_reason().alias("_reason"),
-        *[c for name, c in zip(STAGING_NAMES, staging_columns()) if name in ("product_id", "scraped_at", "snapshot_date")],
+        *[staging_column(name) for name in ("product_id", "scraped_at", "snapshot_date")],
     )
     staged = F.col("_reason").isNull()
     return rows.groupBy(F.col("_source_file").alias("source_file")).agg(
@@ -109,25 +109,23 @@ def _parse_failure_sql(name: str, parsed: str) -> str:
             f"count(*) FILTER (WHERE {name} IS NOT NULL AND ({parsed}) IS NULL) AS unparseable FROM ident")
 
 
-_RAW_PARSED = {
-    "listedPrice": "TRY_CAST(regexp_replace(coalesce(listedPrice, '0'), '[^0-9.]', '', 'g') AS DOUBLE)",
-    "salePrice": "TRY_CAST(regexp_replace(coalesce(salePrice, '0'), '[^0-9.]', '', 'g') AS DOUBLE)",
-    "rating": "CASE WHEN regexp_full_match(trim(rating, W), '[+-]?[0-9.]+([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(rating, W) AS DOUBLE) END",
-    "reviewCount": "TRY_CAST(regexp_replace(coalesce(reviewCount, '0'), '[^0-9]', '', 'g') AS BIGINT)",
-    "inStock": "CASE WHEN lower(inStock) = 'true' THEN true WHEN lower(inStock) = 'false' THEN false END",
-    "scrapedDate": ("CASE WHEN regexp_full_match(trim(scrapedDate, W), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') "
-                    "THEN try_strptime(trim(scrapedDate, W), '%Y-%m-%dT%H:%M:%SZ') END"),
-}
-
-
 def _column_parse_failures_sql() -> str:
-    from shelfscope.functions.sql import WHITESPACE_SQL
-
-    parts = "\nUNION ALL ".join(_parse_failure_sql(n, p.replace("W)", f"{WHITESPACE_SQL})")) for n, p in _RAW_PARSED.items())
+    rating, scraped = utrim_sql("rating"), utrim_sql("scrapedDate")
+    parsed = {
+        "listedPrice": "TRY_CAST(regexp_replace(coalesce(listedPrice, '0'), '[^0-9.]', '', 'g') AS DOUBLE)",
+        "salePrice": "TRY_CAST(regexp_replace(coalesce(salePrice, '0'), '[^0-9.]', '', 'g') AS DOUBLE)",
+        "rating": f"CASE WHEN regexp_full_match({rating}, '[+-]?[0-9.]+([eE][+-]?[0-9]+)?') THEN TRY_CAST({rating} AS DOUBLE) END",
+        "reviewCount": "TRY_CAST(regexp_replace(coalesce(reviewCount, '0'), '[^0-9]', '', 'g') AS BIGINT)",
+        "inStock": "CASE WHEN lower(inStock) = 'true' THEN true WHEN lower(inStock) = 'false' THEN false END",
+        "scrapedDate": (f"CASE WHEN regexp_full_match({scraped}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
+                        f"THEN try_strptime({scraped}, '%Y-%m-%dT%H:%M:%SZ') END"),
+    }
+    parts = "\nUNION ALL ".join(_parse_failure_sql(n, p) for n, p in parsed.items())
     return (f"WITH ident AS (SELECT * FROM snapshot_rows WHERE name IS NOT NULL AND sku IS NOT NULL), u AS ({parts})\n"
             f"SELECT column_name, rows, raw_nulls, unparseable, {r2_sql('CAST(unparseable AS DOUBLE) * 100 / NULLIF(rows, 0)')} AS unparseable_pct FROM u")
 
 
+# Parse failures per typed raw column, in plain SQL.
 COLUMN_PARSE_FAILURES_SQL = _column_parse_failures_sql()
 
 SOURCE_FILE_QUALITY_SQL = f"""

@@ -49,6 +49,11 @@ def staging_columns() -> list[Column]:
     ]
 
 
+def staging_column(name: str) -> Column:
+    """One staging column as an expression over raw text columns."""
+    return dict(zip(STAGING_COLUMNS, staging_columns()))[name]
+
+
 def has_identity() -> Column:
     """Raw rows need a non-null name and SKU; blank text passes."""
     return F.col("name").isNotNull() & F.col("sku").isNotNull()
