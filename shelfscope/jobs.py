@@ -1,4 +1,4 @@
-"""Job entry points: each takes a session and the folder holding the project's
+"""Job entry points: each takes a session and the folder holding the catalog
 tables (`snapshot_rows`, `landing_files`, `archive_entries` as Parquet) and
 returns the job's result as a DataFrame.
 

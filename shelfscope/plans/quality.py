@@ -1,9 +1,8 @@
 """The declared data tests on the fact and product dimension tables.
 
-The project declares six tests: `unique` and `not_null` on the fact key,
-`not_null` on its product and date, and `unique` and `not_null` on the
-dimension key. Its documentation also names accepted-range tests, defined here
-with inclusive bounds where NULL passes.
+Six tests are declared: `unique` and `not_null` on the fact key, `not_null`
+on its product and date, and `unique` and `not_null` on the dimension key.
+Accepted-range tests complete them, with inclusive bounds where NULL passes.
 """
 
 from __future__ import annotations

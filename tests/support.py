@@ -23,7 +23,7 @@ def table_folder(name: str) -> str:
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the project's tables registered as views."""
+    """A DuckDB connection with the catalog tables registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

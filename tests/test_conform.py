@@ -4,6 +4,7 @@ from shelfscope.schemas import RAW_CATALOG_COLUMNS, RAW_COLUMNS
 from shelfscope.sources.conform import add_lineage, keep_columns, normalize_nulls, skip_loaded_files, stringify_columns
 
 
+# Made-up catalog rows for the tests.
 def test_conform_chain(spark):
     df = spark.createDataFrame([("00123", 5, "NA", "x"), ("B1", 7, "nan", "y")], "sku string, reviewCount int, brandName string, extra string")
     out = add_lineage(normalize_nulls(stringify_columns(keep_columns(df))), "f.csv", "2025-01-01T00:00:00.000001+00:00")

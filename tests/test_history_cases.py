@@ -22,6 +22,7 @@ def staging_rows(spark, rows):
     return spark.createDataFrame(full, STAGING_SCHEMA)
 
 
+# Made-up price histories for the tests.
 GAP_CASE = [
     ("P", "2025-01-06", 10, 20, 4.0, 100),
     ("P", "2025-01-13", 12, 20, 4.2, 130),

@@ -7,6 +7,7 @@ import pytest
 from shelfscope.plans.staging import build_staging, rejected_snapshot_rows
 from shelfscope.schemas import RAW_COLUMNS
 
+# A made-up catalog row for the tests; each case changes one field.
 BASE = {
     "sku": "A", "name": "Widget", "brandName": "Acme", "nodeName": "Tools", "listedPrice": "20.00",
     "salePrice": "15.00", "currency": "USD", "rating": "4.0", "reviewCount": "10", "inStock": "True",

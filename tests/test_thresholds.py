@@ -5,6 +5,7 @@ import datetime as dt
 from shelfscope.operators.checks import check_accepted_range, check_not_null, check_unique
 from shelfscope.plans.market import launch_readiness, supply_gaps
 
+# Made-up catalog rows for the tests.
 CUR_SCHEMA = "product_id string, category string, rating double, in_stock boolean, review_count bigint, brand_name string"
 
 
