@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,11 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
 
     Jobs write lineage cuts, manifests and stream checkpoints under it, so it must
-    be storage every executor can reach. Raises when the session has none.
+    be storage every executor can reach. A local-mode session without one gets
+    a fresh temporary folder; any other session without one is an error.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session: every task runs here, so a fresh local folder is shared by all of them.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscope-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their state")
     return root.rstrip("/")
