@@ -94,3 +94,12 @@ def test_result_ignores_input_partitioning(spark):
     a = sorted(map(tuple, build_price_history(stg).collect()), key=repr)
     b = sorted(map(tuple, build_price_history(stg.repartition(5, F.rand(7))).collect()), key=repr)
     assert a == b
+
+
+def test_modes_agree_without_same_day_repeats(spark):
+    # One row per product and day, so deduplicating first changes nothing.
+    rows = [("P%d" % (i % 5), "2025-01-%02d" % (1 + i // 5), 5 + (i * 7) % 11, 9 + i % 3, 4.0 + (i % 3) / 10, i * 3) for i in range(60)]
+    stg = staging_rows(spark, rows)
+    a = sorted(map(tuple, build_price_history(stg).collect()), key=repr)
+    b = sorted(map(tuple, build_price_history(stg, dedupe_first=True).collect()), key=repr)
+    assert a == b
