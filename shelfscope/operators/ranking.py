@@ -5,9 +5,9 @@
   task sends at most n rows per group; a hot group never moves whole.
 * `top_k` is a global `orderBy().limit(k)`, planned as `TakeOrderedAndProject`
   (per-partition top-k, then a merge of k rows per partition).
-* `global_row_number` numbers every row of an unbounded result without pulling
-  it into one partition: range-partition, sort within partitions, then add each
-  partition's offset from a table of per-partition counts.
+* `running_total` and `global_row_number` sum or number every row of an
+  unbounded result without pulling it into one partition: the rows are written once
+  in range-partitioned order, then get their partition's offset.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.operators.materialize import materialize
+
 
 def first_per_group(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column],
                     n: int = 1, rank_col: str | None = None) -> DataFrame:
@@ -40,26 +42,27 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str) -> Data
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str,
-                      num_partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..N in `order` (which must be total) without a
-    single-partition window.
+def running_total(df: DataFrame, order: Sequence[Column], value: Column, total_col: str) -> DataFrame:
+    """Per row the sum of `value` over all rows before it in `order` (which must be
+    total), without a single-partition window.
 
-    Rows are range-partitioned and sorted within partitions; the ids of
-    `monotonically_increasing_id` then increase with the order. A per-partition
-    count table, one row per partition and so bounded by the partition count, is
-    turned into offsets and broadcast back.
+    Rows are range-partitioned, sorted and written once with their position, so
+    the per-partition sums and the rows come from the same boundaries. The table of
+    sums has one row per written partition.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    with_id = sorted_df.withColumn("__mid", F.monotonically_increasing_id())
-    with_id = with_id.withColumn("__part", F.shiftright(F.col("__mid"), _PART_SHIFT))
-    counts = with_id.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__base"))
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("__part", "__base", "__offset")
-    joined = with_id.join(F.broadcast(offsets), "__part")
-    rank = (F.col("__offset") + (F.col("__mid") - F.col("__base")) + 1).cast("int")
-    return joined.withColumn(rank_col, rank).drop("__mid", "__part", "__base", "__offset")
+    ranged = df.withColumn("__value", value).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ranged.withColumn("__mid", F.monotonically_increasing_id()), "sorted")
+    placed = placed.withColumn("__part", F.shiftright(F.col("__mid"), _PART_SHIFT))
+    sums = placed.groupBy("__part").agg(F.sum("__value").alias("__sum"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("__part", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy("__part").orderBy("__mid").rowsBetween(Window.unboundedPreceding, -1)
+    summed = placed.withColumn("__inside", F.coalesce(F.sum("__value").over(inside), F.lit(0)))
+    joined = summed.join(offsets, "__part")
+    return joined.withColumn(total_col, F.col("__offset") + F.col("__inside")).drop("__value", "__mid", "__part", "__inside", "__offset")
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
+    """Number all rows 1..N in `order`, which must be total."""
+    ranked = running_total(df, order, F.lit(1).cast("bigint"), rank_col)
+    return ranked.withColumn(rank_col, (F.col(rank_col) + 1).cast("int"))

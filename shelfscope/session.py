@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,20 +43,14 @@ def build_session(master: str | None = None, app_name: str = "shelfscope",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
+    """The shared folder for lineage cuts, manifests and stream state.
 
-    Jobs write lineage cuts, manifests and stream checkpoints under it, so it must
-    be storage every executor can reach. A local-mode session without one gets
-    a fresh temporary folder; any other session without one is an error.
+    It is the one the cluster names in spark.checkpoint.dir; without one, a folder
+    under the session's warehouse, which every executor can reach as well.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
-        # A single-machine session: every task runs here, so a fresh local folder is shared by all of them.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscope-checkpoints-"))
-        root = sc.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their state")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
     return root.rstrip("/")
 
 
