@@ -6,9 +6,9 @@ dimension, at the weighted median, until a leaf holds about the target bytes. Le
 are the shards: alike in metadata, near equal in bytes. A group of equal texts is
 never cut, so a group larger than a shard's share fills a shard alone.
 
-All nodes of a level are cut together. A median is found by counting bytes in 1024
+All nodes of a level are cut together. A median is found by counting bytes in 4096
 ranges of the dimension and then again inside the range that holds it, until that
-range is light; only those counts reach the driver, so the work of a level is a few
+range is light or one point; only those counts reach the driver, so the work of a level is a few
 aggregations whatever the skew. Ties along a dimension are ordered by a hash of the
 text.
 
@@ -27,7 +27,7 @@ from shelfscope.operators.materialize import Scratch
 
 _TIE_BITS = 31
 _DIM_BITS = 32
-_RANGES = 10  # a median search narrows by this many bits a round
+_RANGES = 12  # a median search narrows by this many bits a round
 
 
 def _unit(value: Column, low: float, high: float) -> Column:
@@ -54,17 +54,17 @@ def weighted_cuts(points: DataFrame, shares: dict[int, float], tolerance: float)
         searched = spark.createDataFrame([(n, start) for n, (start, _, _) in open_nodes.items()], "node bigint, start bigint")
         inside = F.shiftright(F.col("key") - F.col("start"), bits)
         ranges = points.join(searched, "node").where(F.col("key") >= F.col("start")).withColumn("range", inside)
-        counted = ranges.where(F.col("range") < 2**step).groupBy("node", "range").agg(F.sum("weight").alias("w")).collect()
+        counted = ranges.where(F.col("range") < 2**step).groupBy("node", "range").agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).collect()
         by_node: dict[int, list] = {}
         for r in counted:
-            by_node.setdefault(r["node"], []).append((r["range"], int(r["w"])))
+            by_node.setdefault(r["node"], []).append((r["range"], int(r["w"]), r["n"]))
         for node, (start, below, wanted) in list(open_nodes.items()):
-            for place, weight in sorted(by_node[node]):
+            for place, weight, n_points in sorted(by_node[node]):
                 if below + weight >= wanted:
                     break
                 below += weight
             start += place << bits
-            if bits == 0 or weight <= tolerance:
+            if bits == 0 or n_points == 1 or weight <= tolerance:
                 # Cut before or after the range, whichever is nearer.
                 cuts[node] = start if wanted - below < below + weight - wanted else start + (1 << bits)
                 del open_nodes[node]

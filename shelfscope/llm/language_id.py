@@ -2,7 +2,7 @@
 
 Each language has a raw-content zstandard dictionary cut from labelled texts. A
 text is compressed whole with every dictionary, and the language whose
-dictionary makes it smallest wins. The margin to the runner-up, as a share of
+dictionary makes it smallest wins; case is ignored. The margin to the runner-up, as a share of
 the smallest size, tells how sure that is; a text with a narrow margin is rejected.
 
 The dictionaries come from a bounded sample of the labelled texts: per language
@@ -51,7 +51,7 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     start = F.greatest(F.lit(1), (F.char_length(text) / 2 - piece_chars / 2).cast("int"))
     piece = usable.select(lang, F.xxhash64(doc_id).alias("h"), F.col(text).substr(start, F.lit(piece_chars)).alias("piece"))
     rows = first_per_group(piece, [lang], [F.col("h"), F.col("piece")], pieces).collect()
-    by_lang = {name: "\n".join(r["piece"] for r in rows if r[lang] == name).encode() for name in counts}
+    by_lang = {name: "\n".join(r["piece"] for r in rows if r[lang] == name).lower().encode() for name in counts}
     return {name: by_lang[name] for name in sorted(counts, key=lambda n: (-counts[n], n))}
 
 
@@ -67,7 +67,7 @@ def _compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdComp
 def classify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor], min_margin: float) -> tuple[str, float, bool]:
     if not compressors or not text or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, True
-    raw = text.encode()
+    raw = text.lower().encode()
     sizes = {name: len(c.compress(raw)) for name, c in compressors.items()}
     best, *others = sorted(sizes, key=sizes.get)  # a stable sort: ties stay in order of frequency
     margin = (sizes[others[0]] - sizes[best]) / sizes[others[0]] if others else 1.0
