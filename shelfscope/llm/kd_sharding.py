@@ -9,7 +9,8 @@ never cut, so a group larger than a shard's share fills a shard alone.
 All nodes of a level are cut together. A median is found by counting bytes in 4096
 ranges of the dimension and then again inside the range that holds it, until that
 range is light or one point; only those counts reach the driver, so the work of a level is a few
-aggregations whatever the skew. Ties along a dimension are ordered by a hash of the
+aggregations whatever the skew. The tables of nodes, at most one row a shard, are
+broadcast. Ties along a dimension are ordered by a hash of the
 text.
 
 Defined results: a NULL text weighs as an empty one and is grouped with it; NULL
@@ -53,7 +54,7 @@ def weighted_cuts(points: DataFrame, shares: dict[int, float], tolerance: float)
         bits -= step
         searched = spark.createDataFrame([(n, start) for n, (start, _, _) in open_nodes.items()], "node bigint, start bigint")
         inside = F.shiftright(F.col("key") - F.col("start"), bits)
-        ranges = points.join(searched, "node").where(F.col("key") >= F.col("start")).withColumn("range", inside)
+        ranges = points.join(F.broadcast(searched), "node").where(F.col("key") >= F.col("start")).withColumn("range", inside)
         counted = ranges.where(F.col("range") < 2**step).groupBy("node", "range").agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).collect()
         by_node: dict[int, list] = {}
         for r in counted:
@@ -94,12 +95,12 @@ def assign_leaves(points: DataFrame, dimensions: list[str], leaves: int, toleran
         table = spark.createDataFrame(list(axes.items()), "node bigint, axis int")
         value = F.element_at(F.array(*dimensions), F.col("axis"))
         key = F.shiftleft(value, _TIE_BITS).bitwiseOR(F.col("tie").bitwiseAND((1 << _TIE_BITS) - 1))
-        keyed = scratch.write(current.join(table, "node", "left").withColumn("key", key), "kd-keys")
+        keyed = scratch.write(current.join(F.broadcast(table), "node", "left").withColumn("key", key), "kd-keys")
         middle = {n: (spans[n][0] + spans[n][1]) // 2 for n in axes}
         shares = {n: (middle[n] - spans[n][0]) / (spans[n][1] - spans[n][0]) for n in axes}
         cuts = weighted_cuts(keyed.where("axis is not null").select("node", "key", "weight"), shares, slack)
         cut = spark.createDataFrame([(n, c, middle[n]) for n, c in cuts.items()], "node bigint, cut bigint, upper bigint")
-        placed = keyed.join(cut, "node", "left").withColumn("node", F.when(F.col("key") >= F.col("cut"), F.col("upper")).otherwise(F.col("node")))
+        placed = keyed.join(F.broadcast(cut), "node", "left").withColumn("node", F.when(F.col("key") >= F.col("cut"), F.col("upper")).otherwise(F.col("node")))
         scratch.drop(current)
         current = scratch.write(placed.drop("axis", "key", "cut", "upper"), "kd-points")
         scratch.drop(keyed)
