@@ -170,6 +170,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str
         seeds, owners = rare_seeds(block, _count_seeds(docs, text, block))
         matches = expand_rows(docs, keep, [text], MATCHES, lambda b=block, s=seeds, o=owners: _matcher(b, s, o, min_score))
         names = docs.sparkSession.createDataFrame([(i, r["item_id"]) for i, r in enumerate(rows)], f"item bigint, item_id {items.schema['item_id'].dataType.simpleString()}")
-        named = matches.join(names, "item").select(*keep, "item_id", "score", "first_word", "last_word")
+        # The names are no more than the block, which has a bounded size.
+        named = matches.join(F.broadcast(names), "item").select(*keep, "item_id", "score", "first_word", "last_word")
         found = named if found is None else found.unionByName(named)
     return found
