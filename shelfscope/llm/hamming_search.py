@@ -70,13 +70,15 @@ def nearest_codes(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     table = scratch.write(codes.select("code", "first_id", "n", _segments("code").alias("s")).select("code", "first_id", "n", "s.*"), "segments")
     query = ["query_id", "query"]
     waiting = queries.where("id is not null and code is not null").select(F.col("id").alias("query_id"), F.col("code").alias("query")).distinct()
-    waiting = scratch.write(waiting, "queries")
+    waiting = scratch.write(waiting.withColumn("bound", F.lit(BITS)), "queries")
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
     found, results = None, []
     for radius in range(_WIDTH + 1):
-        segments = waiting.select(*query, _segments("query").alias("s")).select(*query, "s.*")
+        segments = waiting.select(*query, "bound", _segments("query").alias("s")).select(*query, "bound", "s.*")
         probes = segments.withColumn("mask", F.explode(_masks(radius))).withColumn("value", F.col("value").bitwiseXOR(F.col("mask")))
-        hits = probes.join(table, ["segment", "value"]).select(*query, "code", "first_id", "n", distance.alias("distance"))
+        # A code further than the kth found so far is dropped where it is met.
+        meets = (F.col("p.segment") == F.col("t.segment")) & (F.col("p.value") == F.col("t.value")) & (distance <= F.col("bound"))
+        hits = probes.alias("p").join(table.alias("t"), meets).select(*query, "code", "first_id", "n", distance.alias("distance"))
         so_far = (hits if found is None else hits.unionByName(found.join(waiting, query, "left_semi"))).distinct()
         # Each code has an id, so no id beyond the first k codes, ordered by their smallest ids, can be in a result.
         found = scratch.write(first_per_group(so_far, query, [F.col("distance"), F.col("first_id")], k), "nearest")
@@ -85,7 +87,9 @@ def nearest_codes(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         complete = scratch.write(found.groupBy(*query).agg(sure.alias("sure")).where("sure").drop("sure"), "complete")
         last = radius == _WIDTH
         results.append(found if last else found.join(complete, query, "left_semi"))
-        waiting = scratch.write(waiting.join(complete, query, "left_anti"), "queries")
+        bounds = found.groupBy(*query).agg(F.when(F.count(F.lit(1)) == k, F.max("distance")).otherwise(BITS).alias("bound"))
+        open_queries = waiting.drop("bound").join(complete, query, "left_anti").join(bounds, query, "left")
+        waiting = scratch.write(open_queries.withColumn("bound", F.coalesce("bound", F.lit(BITS))), "queries")
         if last or waiting.isEmpty():
             break
     nearest = reduce(DataFrame.unionByName, results).join(codes.select("code", "ids"), "code")

@@ -6,7 +6,7 @@ dictionary makes it smallest wins; case is ignored. The margin to the runner-up,
 the smallest size, tells how sure that is; a text with a narrow margin is rejected.
 
 The dictionaries come from a bounded sample of the labelled texts: per language
-`pieces` texts, chosen by a hash of their ids, with `piece_chars` characters each.
+`pieces` texts, chosen by a hash, with `piece_chars` characters each.
 All rows take part in the choice, and every text is classified whole.
 
 Defined results: a text that is NULL or has no letter gets `und`, score 0, and is
@@ -49,7 +49,10 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     counts = {r[0]: r[1] for r in usable.groupBy(lang).count().collect()}
     # From the middle of a text, where fewer titles and notices stand.
     start = F.greatest(F.lit(1), (F.char_length(text) / 2 - piece_chars / 2).cast("int"))
-    piece = usable.select(lang, F.xxhash64(doc_id).alias("h"), F.col(text).substr(start, F.lit(piece_chars)).alias("piece"))
+    # Some four times the rows needed are picked by hash first, so that no language's rows come together.
+    sizes = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]) if counts else F.lit(None).cast("map<string,bigint>")
+    picked = usable.withColumn("__h", F.xxhash64(doc_id, text)).where(F.pmod("__h", sizes[F.col(lang)]) < 4 * pieces)
+    piece = picked.select(lang, F.col("__h").alias("h"), F.col(text).substr(start, F.lit(piece_chars)).alias("piece"))
     rows = first_per_group(piece, [lang], [F.col("h"), F.col("piece")], pieces).collect()
     by_lang = {name: "\n".join(r["piece"] for r in rows if r[lang] == name).lower().encode() for name in counts}
     return {name: by_lang[name] for name in sorted(counts, key=lambda n: (-counts[n], n))}
