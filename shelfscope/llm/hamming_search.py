@@ -78,7 +78,8 @@ def nearest_codes(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         probes = segments.withColumn("mask", F.explode(_masks(radius))).withColumn("value", F.col("value").bitwiseXOR(F.col("mask")))
         # A code further than the kth found so far is dropped where it is met.
         meets = (F.col("p.segment") == F.col("t.segment")) & (F.col("p.value") == F.col("t.value")) & (distance <= F.col("bound"))
-        hits = probes.alias("p").join(table.alias("t"), meets).select(*query, "code", "first_id", "n", distance.alias("distance"))
+        # Spark takes the probes for as small as the queries they come from, and would broadcast them.
+        hits = probes.alias("p").hint("merge").join(table.alias("t"), meets).select(*query, "code", "first_id", "n", distance.alias("distance"))
         so_far = (hits if found is None else hits.unionByName(found.join(waiting, query, "left_semi"))).distinct()
         # Each code has an id, so no id beyond the first k codes, ordered by their smallest ids, can be in a result.
         found = scratch.write(first_per_group(so_far, query, [F.col("distance"), F.col("first_id")], k), "nearest")
