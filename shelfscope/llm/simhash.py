@@ -180,12 +180,15 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str], text: str = "text",
 def keep_one_per_group(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                        shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near duplicates: of each group exactly one row stays,
-    the one with the smallest id (of rows sharing it, any one)."""
+    the one with the smallest id. Rows are told apart by id and text; of rows that
+    repeat both, one stays."""
     scratch = Scratch(docs.sparkSession)
-    rows = scratch.write(docs.withColumn("__row", F.monotonically_increasing_id()), "tagged")
-    groups = near_duplicate_groups(rows, ["__row"], text, doc_id, shingle, max_bits)
-    # An id is compared together with its row number, so repeated ids still leave one row.
-    first = F.min(F.struct(F.col(doc_id).isNull().alias("n"), F.col(doc_id).alias("i"), F.col("__row").alias("r")))
-    ids = groups.join(rows.select("__row", doc_id), "__row")
-    kept = scratch.write(ids.groupBy("root").agg(first.alias("first")).select(F.col("first.r").alias("__row")), "kept-rows")
-    return rows.join(kept, "__row", "left_semi").drop("__row")
+    keys = ["__key", "__crc"]
+    keyed = docs.withColumns({"__key": F.xxhash64(doc_id, text), "__crc": F.crc32(F.coalesce(text, F.lit("")))})
+    groups = near_duplicate_groups(keyed, [doc_id, *keys], text, doc_id, shingle, max_bits)
+    rows = groups.groupBy("root", F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), *keys).agg(F.count(F.lit(1)).alias("n"))
+    first = rows.groupBy("root").agg(F.min(F.struct("no_id", "id", *keys, "n")).alias("first"))
+    kept = scratch.write(first.select("first.*"), "kept-rows")
+    single = keyed.join(kept.where("n = 1").select(*keys), keys, "left_semi")
+    repeated = keyed.join(kept.where("n > 1").select(*keys), keys, "left_semi").dropDuplicates(keys)
+    return single.unionByName(repeated).drop(*keys)
