@@ -25,7 +25,10 @@ def exact_mean(x) -> Column:
     """Mean whose sum is exact (decimal) and so independent of partitioning and
     row order; the exact sum is then divided as a double."""
     c = _col(x)
-    return F.sum(c.cast("decimal(38,6)")).cast("double") / F.count(c)
+    exact = c.try_cast("decimal(28,6)")
+    # Values of 23 digits or more do not fit; they are added as doubles.
+    rest = F.sum(F.when(exact.isNull(), c.cast("double")))
+    return (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))) / F.nullif(F.count(c), F.lit(0))
 
 
 def safe_pct(num, den) -> Column:

@@ -299,18 +299,20 @@ def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming ----------------------------------------------------------------
 
-RAW_TABLE_GLOB = "snapshot_rows.parquet"
+def _raw_table_path(folder: str) -> str:
+    """The raw table as a pattern, which a file stream takes for a folder as well as for one file."""
+    return f"{folder.rstrip('/')}/snapshot_rows.{{parquet}}"
 
 
 def stream_clean_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the folder's raw table into a fresh staging target."""
     run = scratch_path(spark, "stream-staging")
-    return streams.stream_clean_snapshots(spark, folder, f"{run}/table", f"{run}/checkpoint", file_glob=RAW_TABLE_GLOB)
+    return streams.stream_clean_snapshots(spark, _raw_table_path(folder), f"{run}/table", f"{run}/checkpoint")
 
 
 def stream_daily_category_prices(spark: SparkSession, folder: str) -> DataFrame:
     run = scratch_path(spark, "stream-daily")
-    return streams.stream_daily_category_prices(spark, folder, f"{run}/log", f"{run}/checkpoint", file_glob=RAW_TABLE_GLOB)
+    return streams.stream_daily_category_prices(spark, _raw_table_path(folder), f"{run}/log", f"{run}/checkpoint")
 
 
 def _loads_per_batch(raw: DataFrame, batches: int) -> int:

@@ -31,9 +31,9 @@ def held_out_flag(col: str = "product_id") -> Column:
 
 
 def _tokens(df: DataFrame) -> DataFrame:
-    """Title features: the product noun (last word of the title before any
-    ' | ', ' (', ',' or ' – ' tail), the category-like text after ' – ', and
-    the brand. Each is prefixed with its kind so they never collide."""
+    """Title features: every word of the title, the product noun (last word of the
+    title before any ' | ', ' (', ',' or ' – ' tail), the category-like text after
+    ' – ', and the brand. Each is prefixed with its kind so they never collide."""
     core = F.regexp_replace(F.coalesce("product_name", F.lit("")), r"\s*\|.*$", "")
     suffix = F.lower(F.trim(F.regexp_extract(core, r"–\s*(.+)$", 1)))
     head = F.trim(F.regexp_replace(core, r"\s*[–(,].*$", ""))
@@ -44,7 +44,9 @@ def _tokens(df: DataFrame) -> DataFrame:
         F.when(suffix != "", F.concat(F.lit("s:"), suffix)),
         F.when(brand != "", F.concat(F.lit("b:"), brand)),
     )
-    return df.select("product_id", F.explode(feats).alias("token")).where(F.col("token").isNotNull())
+    words = F.array_distinct(F.split(F.lower(F.coalesce("product_name", F.lit(""))), r"[^\p{L}\p{N}]+"))
+    words = F.transform(F.filter(words, lambda w: w != ""), lambda w: F.concat(F.lit("w:"), w))
+    return df.select("product_id", F.explode(F.concat(feats, words)).alias("token")).where(F.col("token").isNotNull())
 
 
 def category_from_name(dim: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
@@ -121,8 +123,8 @@ def next_price_forecast(fact: DataFrame, min_history: int = MIN_HISTORY) -> Data
     """Forecast each product's latest positive sale price from its earlier ones.
 
     Products need at least `min_history` dated rows with a positive price. The
-    forecaster is picked by its error on all earlier rows (held-out rows are
-    never scored), so nothing about the held-out prices is used.
+    forecaster is picked for each forecast date by its error on rows dated before
+    it, so no price of that date or later is used.
     """
     rows = fact.where(F.col("snapshot_date").isNotNull() & (F.col("sale_price") > 0)).select(
         "product_id", "snapshot_date", F.col("sale_price").alias("price")
@@ -135,26 +137,32 @@ def next_price_forecast(fact: DataFrame, min_history: int = MIN_HISTORY) -> Data
         F.count(F.lit(1)).over(Window.partitionBy("product_id")).alias("_n"),
         *[c.alias(n) for n, c in cands.items()],
     )
-    train = feats.where((F.col("_pos") < F.col("_n")) & (F.col("_pos") > 1))
-    errors = train.agg(*[F.avg(F.abs(F.col(n) - F.col("price")) / F.col("price")).alias(n) for n in cands]).first()
-    choice = min(cands, key=lambda n: (math.inf if errors[n] is None else errors[n], n != "last"))
-    held = feats.where((F.col("_pos") == F.col("_n")) & (F.col("_n") >= min_history))
+    # Mean errors of each forecaster over all rows dated before a day; one row per calendar day.
+    errors = {n: F.abs(F.col(n) - F.col("price")) / F.col("price") for n in cands}
+    daily = feats.where(F.col("_pos") > 1).groupBy("snapshot_date").agg(
+        *[F.sum(e).alias(f"e_{n}") for n, e in errors.items()], *[F.count(e).alias(f"n_{n}") for n, e in errors.items()])
+    days = daily.join(feats.select("snapshot_date").distinct(), "snapshot_date", "right")
+    earlier = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    scores = [F.struct(F.coalesce(F.try_divide(F.sum(f"e_{n}").over(earlier), F.sum(f"n_{n}").over(earlier)), F.lit(math.inf)).alias("error"),
+                       F.lit(n != "last").alias("other"), F.lit(i + 1).alias("place")) for i, n in enumerate(cands)]
+    choice = days.select(F.col("snapshot_date"), F.array_min(F.array(*scores))["place"].alias("_choice"))
+    held = feats.where((F.col("_pos") == F.col("_n")) & (F.col("_n") >= min_history)).join(choice, "snapshot_date")
     return held.select(
         "product_id",
         F.col("snapshot_date").alias("forecast_date"),
         F.col("price").alias("actual_price"),
-        F.col(choice).alias("predicted_price"),
+        F.element_at(F.array(*cands), F.col("_choice")).alias("predicted_price"),
     )
 
 
-SEGMENT_FEATURES = ["log_price", "rating", "log_reviews", "discount"]
+SEGMENT_FEATURES = ["log_price", "known_rating", "log_reviews", "discount"]
 
 
 def product_segments(cur: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """Cluster current products with a price and rating into k segments.
+    """Cluster all current products into k segments.
 
     Features: log price, rating, log(1 + reviews) and discount (missing reviews
-    and discounts as 0), standardized; k-means (k-means|| initialization).
+    and discounts as 0, missing prices and ratings as the average), standardized; k-means (k-means|| initialization).
     Output: the product's features, its segment and the segment's size.
     """
     from pyspark.ml.clustering import KMeans
@@ -162,10 +170,12 @@ def product_segments(cur: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 
     base = cur.select(
         "product_id", "category", positive_price().alias("price"), "rating", "review_count", priced_discount().alias("disc")
-    ).where(F.col("price").isNotNull() & F.col("rating").isNotNull())
+    )
+    typical = base.agg(F.avg(F.log("price")), F.avg("rating")).first()
     feats = base.select(
         "*",
-        F.log("price").alias("log_price"),
+        F.coalesce(F.log("price"), F.lit(typical[0] or 0.0)).alias("log_price"),
+        F.coalesce(F.col("rating").cast("double"), F.lit(typical[1] or 0.0)).alias("known_rating"),
         F.log1p(F.greatest(F.coalesce(F.col("review_count").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_reviews"),
         F.coalesce("disc", F.lit(0.0)).alias("discount"),
     )

@@ -29,6 +29,8 @@ def weekly_refresh(archives: DataFrame, landing_dir: str, raw_path: str, warehou
     spark = archives.sparkSession
     loaded_at = loaded_at or utc_now_iso()
     runs = f"{warehouse.rstrip('/')}/_runs/{loaded_at.replace(':', '-')}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)  # a first run starts from nothing
     landed = read_landing_folder(spark, landing_dir).select("file_name")
     extract_new_archives(archives, landed, landing_dir, f"{runs}/extract")
     load_snapshot_files(read_landing_folder(spark, landing_dir), raw_path, loaded_at).write.mode("overwrite").parquet(f"{runs}/load")

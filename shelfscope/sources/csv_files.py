@@ -40,6 +40,7 @@ def _records(text: str | None):
         return
     if text.startswith(_BOM):
         text = text[1:]
+    csv.field_size_limit(2**31 - 1)  # a description may be of any length
     for rec in csv.reader(io.StringIO(text, newline="")):
         if rec:
             yield rec

@@ -13,10 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shelfscope.schemas import RAW_CATALOG_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from shelfscope.sources.conform import append_raw, skip_loaded_files
+from shelfscope.sources.tables import read_if_exists
 from shelfscope.sources.csv_files import parse_catalog_files, read_headers
 
 CSV_SUFFIX = ".csv"
@@ -70,10 +70,8 @@ def utc_now_iso() -> str:
 
 def read_raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw table at `raw_path`; a missing table reads as empty."""
-    try:
-        return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], RAW_SCHEMA)
+    raw = read_if_exists(spark, raw_path)
+    return spark.createDataFrame([], RAW_SCHEMA) if raw is None else raw.select(*RAW_COLUMNS)
 
 
 def snapshot_rows_from_files(files: DataFrame, loaded_at: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.schemas import RAW_COLUMNS
@@ -12,18 +13,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer input splits than the cluster has cores a
-    round-robin repartition to all cores, so row-wise parsing runs in parallel.
-
-    Parquet splits by row group, so a table stored in one or two large row
-    groups would otherwise be parsed by one or two tasks. A scan at scale has
-    far more splits than cores and is left as it is (no shuffle added).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing is there. Any other fault is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -33,4 +30,4 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table `snapshot_rows` of a table folder."""
-    return spread_small_scan(read_table(spark, folder, "snapshot_rows").select(*RAW_COLUMNS))
+    return read_table(spark, folder, "snapshot_rows").select(*RAW_COLUMNS)

@@ -66,7 +66,7 @@ def ingest_arriving_files(spark: SparkSession, landing_dir: str, target: str, ch
     rows = parse_catalog_files(files).select(
         *RAW_CATALOG_COLUMNS,
         F.col("file_name").alias("_source_file"),
-        F.date_format(F.current_timestamp(), LOADED_AT_FORMAT).alias("_loaded_at"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), LOADED_AT_FORMAT).alias("_loaded_at"),
     )
     _run(rows.writeStream.format("parquet").outputMode("append"), checkpoint, target)
     return spark.read.parquet(target)

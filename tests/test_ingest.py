@@ -9,6 +9,7 @@ import zipfile
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfscope.sources.archives import extract_new_archives, list_archive_folder
@@ -134,3 +135,16 @@ def test_extract_first_csv_member_once(spark, scratch):
     assert open(os.path.join(land, "e.csv")).read() == "sku\nold\n"
     rerun = extract_new_archives(entries, read_landing_folder(spark, land).select("file_name"), land, os.path.join(scratch, "m2"))
     assert rerun.count() == 0
+
+
+def test_very_long_field_is_loaded_and_a_damaged_raw_table_is_an_error(spark, scratch):
+    text = 'sku,name\nA,"' + "x" * 1_000_000 + '"\n'
+    files = spark.createDataFrame([("a.csv", text)], "file_name string, content string")
+    raw = os.path.join(scratch, "raw")
+    assert load_snapshot_files(files, raw).where("status = 'loaded'").first()["rows_loaded"] == 1
+    assert spark.read.parquet(raw).first()["name"] == "x" * 1_000_000
+    damaged = os.path.join(scratch, "damaged")
+    spark.read.parquet(raw).drop("url").write.parquet(damaged)
+    with pytest.raises(AnalysisException):
+        load_snapshot_files(files, damaged)
+    assert spark.read.parquet(damaged).count() == 1

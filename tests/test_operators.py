@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from shelfscope.functions.metrics import exact_mean
 from shelfscope.operators.components import components_of_links, connected_components
 from shelfscope.operators.ranking import global_row_number, running_total
 
@@ -33,3 +34,10 @@ def test_running_total_matches_a_plain_sum(spark):
     rows = [(i, (i * 7) % 5) for i in range(300)]
     got = {r.id: r.before for r in running_total(spark.createDataFrame(rows, "id int, n int"), [F.col("id")], F.col("n"), "before").collect()}
     assert got == {i: sum(v for j, v in rows if j < i) for i, _ in rows}
+
+
+def test_mean_of_very_large_prices(spark):
+    prices = spark.createDataFrame([(1.5,), (2.5,), (None,), (1e40,)], "p double")
+    assert prices.where("p < 9").agg(exact_mean("p")).first()[0] == 2.0
+    assert abs(prices.agg(exact_mean("p")).first()[0] / (1e40 / 3) - 1) < 1e-12
+    assert prices.limit(0).agg(exact_mean("p")).first()[0] is None

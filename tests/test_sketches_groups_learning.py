@@ -1,6 +1,7 @@
 """Approximate measures against exact counts, product groups against a
 union-find, and the learned measures against their quality bars."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -133,9 +134,20 @@ def test_forecast_beats_repeating_last_price(spark):
     assert model <= naive
 
 
-def test_segments_cover_priced_rated_products(spark):
+def test_segments_cover_all_current_products(spark):
     cur = current_catalog(build_price_history(staging(spark, "sf0.001")))
     seg = learning.product_segments(cur, k=4)
-    expected = cur.where((F.col("sale_price") > 0) & F.col("rating").isNotNull()).count()
+    expected = cur.count()
     assert seg.count() == expected == seg.select("product_id").distinct().count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_forecast_ignores_prices_from_its_date_on(spark):
+    rows = [(p, dt.date(2024, 1, 1) + dt.timedelta(days=7 * w), 10.0 + (p * w) % 5) for p in range(1, 9) for w in range(6 + p)]
+    day = dt.date(2024, 2, 12)
+
+    def forecasts(table):
+        fact = spark.createDataFrame(table, "product_id int, snapshot_date date, sale_price double")
+        return {r.product_id: r.predicted_price for r in learning.next_price_forecast(fact).collect() if r.forecast_date <= day}
+
+    assert forecasts(rows) == forecasts([(p, d, v * 9 if d >= day else v) for p, d, v in rows]) != {}

@@ -9,6 +9,7 @@ from shelfscope.plans.dimensions import build_product_dimension
 from shelfscope.plans.history import build_price_history
 from shelfscope.plans.staging import build_staging
 from shelfscope.sources.tables import raw_snapshots
+from shelfscope import jobs
 from shelfscope.streaming import incremental, streams
 from support import normalized, spark_rows, table_folder
 
@@ -82,19 +83,27 @@ def test_ingest_files_exactly_once(spark, scratch):
     assert out.select("_loaded_at").distinct().count() == 2
 
 
-@pytest.mark.parametrize("loads_per_batch", [3])
-def test_incremental_equals_rebuild_after_every_batch(spark, scratch, loads_per_batch):
+@pytest.mark.parametrize("loads_per_batch", [1, 3])
+def test_incremental_applies_older_and_newer_loads_that_arrive_later(spark, scratch, loads_per_batch):
     raw = raw_snapshots(spark, table_folder("sf0.001"))
-    state, progress = os.path.join(scratch, "state"), os.path.join(scratch, "progress")
-    store, fact, fprog = os.path.join(scratch, "store"), os.path.join(scratch, "fact"), os.path.join(scratch, "fprogress")
-    batches = list(incremental.load_batches(raw, loads_per_batch))
-    for batch_id, first, last in batches[:4]:
-        part = raw.where(F.col("_loaded_at").between(first, last))
-        incremental.merge_dimension_batch(part, state)
-        incremental.merge_history_batch(part, batch_id, store, fact)
-        so_far = build_staging(raw.where(F.col("_loaded_at") <= last))
-        assert normalized(spark_rows(incremental.product_dimension_from_state(spark, state))) == normalized(spark_rows(build_product_dimension(so_far)))
-        assert normalized(spark_rows(incremental.fact_from_table(spark, fact))) == normalized(spark_rows(build_price_history(so_far)))
+    times = [r[0] for r in raw.select("_loaded_at").distinct().orderBy("_loaded_at").limit(5).collect()]
+    path = {n: os.path.join(scratch, n) for n in ("state", "dim-progress", "store", "fact", "fact-progress")}
+    for arrived in (times[1:3], times):
+        part = raw.where(F.col("_loaded_at").isin(arrived))
+        dimension = incremental.upsert_product_dimension(part, path["state"], path["dim-progress"], loads_per_batch)
+        fact = incremental.incremental_price_history(part, path["store"], path["fact"], path["fact-progress"], loads_per_batch)
+        assert normalized(spark_rows(dimension)) == normalized(spark_rows(build_product_dimension(build_staging(part))))
+        assert normalized(spark_rows(fact)) == normalized(spark_rows(build_price_history(build_staging(part))))
+
+
+def test_broken_off_batch_is_applied_again_with_the_same_loads(spark, scratch):
+    def loads(*times):
+        return spark.createDataFrame([(t,) for t in times], "_loaded_at string")
+
+    progress = os.path.join(scratch, "progress")
+    assert incremental.plan_batches(loads("b", "c"), progress, 5) == [0]
+    assert incremental.plan_batches(loads("a", "b", "c", "d"), progress, 5) == [0, 1]
+    assert {r[0] for r in incremental.batch_rows(loads("a", "b", "c", "d"), progress, 0).collect()} == {"b", "c"}
 
 
 def test_incremental_restart_skips_applied_batches(spark, scratch):
@@ -104,3 +113,11 @@ def test_incremental_restart_skips_applied_batches(spark, scratch):
     again = incremental.incremental_price_history(raw, *paths, loads_per_batch=40)
     full = build_price_history(build_staging(raw))
     assert normalized(spark_rows(first)) == normalized(spark_rows(full)) == normalized(spark_rows(again))
+
+
+def test_streams_read_a_table_of_one_file_or_several(spark, scratch):
+    source = raw_snapshots(spark, table_folder("sf0.001"))
+    source.repartition(3).write.parquet(os.path.join(scratch, "snapshot_rows.parquet"))
+    expected = normalized(spark_rows(build_staging(source)))
+    for folder in (scratch, table_folder("sf0.001")):
+        assert normalized(spark_rows(jobs.stream_clean_snapshots(spark, folder))) == expected
