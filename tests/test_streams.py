@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.plans.dimensions import build_product_dimension
 from shelfscope.plans.history import build_price_history
 from shelfscope.plans.staging import build_staging
+from shelfscope.schemas import FACT_COLUMNS, PRODUCT_DIM_COLUMNS
 from shelfscope.sources.tables import raw_snapshots
 from shelfscope import jobs
 from shelfscope.streaming import incremental, streams
@@ -106,6 +107,43 @@ def test_broken_off_batch_is_applied_again_with_the_same_loads(spark, scratch):
     assert {r[0] for r in incremental.batch_rows(loads("a", "b", "c", "d"), progress, 0).collect()} == {"b", "c"}
 
 
+def test_batch_writes_only_its_products_and_shows_once_applied(spark, scratch):
+    raw = raw_snapshots(spark, table_folder("sf0.001"))
+    first, late = (r[0] for r in raw.select("_loaded_at").distinct().orderBy("_loaded_at").limit(2).collect())
+    old = raw.where(F.col("_loaded_at") == first)
+    product = build_staging(old).where("product_id != 'unknown'").orderBy("product_id").first()["product_id"]
+    # Made up for the test: a second load that has one product only, under another name and a year later.
+    again = old.where(F.trim("sku") == product).withColumn("_loaded_at", F.lit(late)).withColumn("name", F.lit("Renamed"))
+    both = old.unionByName(again.withColumn("scrapedDate", F.lit("2031-01-01T00:00:00Z")))
+    dimension = [os.path.join(scratch, n) for n in ("state", "dim-progress")]
+    history = [os.path.join(scratch, n) for n in ("store", "fact", "fact-progress")]
+    names = normalized(spark_rows(incremental.upsert_product_dimension(old, *dimension)))
+    facts = normalized(spark_rows(incremental.incremental_price_history(old, *history)))
+
+    # Merged, but broken off before the batch is marked as applied.
+    assert incremental.plan_batches(both, dimension[1], 1) == incremental.plan_batches(both, history[2], 1) == [1]
+    incremental.merge_dimension_batch(incremental.batch_rows(both, dimension[1], 1), 1, *dimension)
+    incremental.merge_history_batch(incremental.batch_rows(both, history[2], 1), 1, *history[:2])
+    for table in (dimension[0], history[1]):
+        assert {r[0] for r in spark.read.parquet(f"{table}/batch_id=1").select("product_id").collect()} == {product}
+    seen = incremental.newest_versions(spark, *dimension).select(*PRODUCT_DIM_COLUMNS)
+    assert normalized(spark_rows(seen)) == names
+    assert normalized(spark_rows(incremental.newest_versions(spark, *history[1:]).select(*FACT_COLUMNS))) == facts
+
+    renamed = incremental.upsert_product_dimension(both, *dimension)
+    assert normalized(spark_rows(renamed)) == normalized(spark_rows(build_product_dimension(build_staging(both)))) != names
+    grown = incremental.incremental_price_history(both, *history)
+    assert normalized(spark_rows(grown)) == normalized(spark_rows(build_price_history(build_staging(both)))) != facts
+
+
+def test_incremental_jobs_take_an_empty_table_and_loads_without_a_time(spark, scratch):
+    raw = raw_snapshots(spark, table_folder("sf0.001"))
+    untimed = raw.limit(20).withColumn("_loaded_at", F.lit(None).cast("string"))
+    for name, part in (("none", raw.limit(0)), ("untimed", untimed)):
+        out = incremental.upsert_product_dimension(part, os.path.join(scratch, name, "state"), os.path.join(scratch, name, "progress"))
+        assert out.count() == build_product_dimension(build_staging(part)).count()
+
+
 def test_incremental_restart_skips_applied_batches(spark, scratch):
     raw = raw_snapshots(spark, table_folder("sf0.001"))
     paths = [os.path.join(scratch, p) for p in ("store", "fact", "progress")]
