@@ -1,17 +1,15 @@
 """The transform run: publish staging as a view and replace the marts in full.
 
-Staging is published first; the fact table and the product dimension are then
-written from it, each replacing its previous contents. Row counts are read back
-from the written tables (Parquet footers), not recomputed.
+Staging is published first. Its rows are then cleaned once into a scratch table,
+from which the fact table and the product dimension are written, each replacing its
+previous contents. Row counts come from the written tables (Parquet footers).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shelfscope.operators.materialize import Scratch
 from shelfscope.plans.dimensions import build_product_dimension, write_dimension
 from shelfscope.plans.history import build_price_history, write_price_history
 from shelfscope.plans.quality import run_quality_tests
@@ -25,12 +23,6 @@ def model_paths(warehouse: str) -> dict[str, str]:
     return {FACT_MODEL: f"{root}/{FACT_MODEL}", PRODUCT_DIM_MODEL: f"{root}/{PRODUCT_DIM_MODEL}"}
 
 
-def _count_row(df: DataFrame, model: str, kind: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(model).alias("model"), F.lit(kind).alias("kind"), F.col("rows").cast("bigint").alias("rows")
-    )
-
-
 def rebuild_models(raw: DataFrame, warehouse: str) -> DataFrame:
     """Publish `stg_product_snapshots` as a temporary view, replace the fact
     table and product dimension under `warehouse`, and report rows per model
@@ -38,16 +30,15 @@ def rebuild_models(raw: DataFrame, warehouse: str) -> DataFrame:
     spark = raw.sparkSession
     stg = build_staging(raw)
     stg.createOrReplaceTempView(STAGING_MODEL)
-    staged = spark.table(STAGING_MODEL)
+    scratch = Scratch(spark)
+    staged = scratch.write(spark.table(STAGING_MODEL), "staging")
     paths = model_paths(warehouse)
     write_price_history(build_price_history(staged), paths[FACT_MODEL])
     write_dimension(build_product_dimension(staged), paths[PRODUCT_DIM_MODEL])
-    parts = [
-        _count_row(staged, STAGING_MODEL, "view"),
-        _count_row(spark.read.parquet(paths[FACT_MODEL]), FACT_MODEL, "table"),
-        _count_row(spark.read.parquet(paths[PRODUCT_DIM_MODEL]), PRODUCT_DIM_MODEL, "table"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    rows = [(STAGING_MODEL, "view", staged.count())]
+    rows += [(model, "table", spark.read.parquet(path).count()) for model, path in paths.items()]
+    scratch.drop(staged)
+    return spark.createDataFrame(rows, "model string, kind string, rows bigint")
 
 
 def check_published_models(spark, warehouse: str) -> DataFrame:

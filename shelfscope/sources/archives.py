@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators.materialize import Scratch
 from shelfscope.operators.ranking import first_per_group
 
 ARCHIVE_SUFFIX = ".zip"
@@ -100,13 +101,20 @@ def _extract_batches(batches: Iterator[pa.RecordBatch], landing_dir: str) -> Ite
 
 def extract_archives(entries: DataFrame, chosen: DataFrame, landing_dir: str, manifest_path: str) -> DataFrame:
     """Write the first CSV member of each chosen archive to `landing_dir` as its
-    landing name and return the manifest (archive, member, csv_name, bytes)."""
+    landing name and return the manifest (archive, member, csv_name, bytes).
+
+    The chosen paths are written first: Spark then knows how few they are and sends
+    them to the archives instead of shuffling archive bytes.
+    """
     spark = entries.sparkSession
-    work = entries.select("path", "content").join(chosen, "path")
+    scratch = Scratch(spark)
+    paths = scratch.write(chosen, "chosen-archives")
+    work = entries.select("path", "content").join(paths, "path")
     written = work.select("path", "csv_name", "content").mapInArrow(
         lambda it: _extract_batches(it, landing_dir), "archive string, member string, csv_name string, bytes bigint"
     )
     written.write.mode("overwrite").parquet(manifest_path)
+    scratch.drop(paths)
     return spark.read.parquet(manifest_path)
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators.materialize import materialize
 from shelfscope.schemas import RAW_CATALOG_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from shelfscope.sources.conform import append_raw, skip_loaded_files
 from shelfscope.sources.tables import read_if_exists
@@ -90,13 +91,15 @@ def load_snapshot_files(landing: DataFrame, raw_path: str, loaded_at: str | None
 
     Returns (source_file, status, rows_loaded): 'loaded' or 'skipped' per file,
     plus a total row with NULL source file and status. The counts are read back
-    from the rows this run appended, so the files are parsed once.
+    from the rows this run appended, so the files are parsed once. New files are
+    told by name, and their few names are written first, so that file texts are
+    not shuffled.
     """
     spark = landing.sparkSession
     loaded_at = loaded_at or utc_now_iso()
     files = csv_files(landing).select("file_name", "content")
-    new = skip_loaded_files(files, read_raw_table(spark, raw_path))
-    append_raw(snapshot_rows_from_files(new, loaded_at), raw_path)
+    new = materialize(skip_loaded_files(files.select("file_name"), read_raw_table(spark, raw_path)), "new-files")
+    append_raw(snapshot_rows_from_files(files.join(new, "file_name", "left_semi"), loaded_at), raw_path)
 
     appended = (
         spark.read.parquet(raw_path)
@@ -106,7 +109,7 @@ def load_snapshot_files(landing: DataFrame, raw_path: str, loaded_at: str | None
     )
     status = (
         files.select("file_name")
-        .join(new.select("file_name", F.lit(True).alias("_new")), "file_name", "left")
+        .join(new.withColumn("_new", F.lit(True)), "file_name", "left")
         .join(appended, "file_name", "left")
         .select(
             F.col("file_name").alias("source_file"),
