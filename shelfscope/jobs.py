@@ -75,17 +75,25 @@ def build_category_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.build_category_dimension(_dim(spark, folder))
 
 
+def build_attribute_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the table of attribute versions at `target` (default: a fresh folder) and returns it."""
+    path = target or scratch_path(spark, "attribute-history")
+    dimensions.write_dimension(dimensions.build_attribute_history(_fact(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 def distinct_staging_rows(spark: SparkSession, folder: str) -> DataFrame:
     return staging.distinct_staging_rows(_stg(spark, folder))
 
 
-def rejected_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the quarantine table and returns its rows."""
-    return staging.write_quarantine(raw_snapshots(spark, folder), scratch_path(spark, "quarantine"))
+def rejected_snapshot_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the quarantine table at `target` (default: a fresh folder) and returns its rows."""
+    return staging.write_quarantine(raw_snapshots(spark, folder), target or scratch_path(spark, "quarantine"))
 
 
-def rebuild_models(spark: SparkSession, folder: str) -> DataFrame:
-    return _rebuild(raw_snapshots(spark, folder), scratch_path(spark, "warehouse"))
+def rebuild_models(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the models under the warehouse folder `target` (default: a fresh one)."""
+    return _rebuild(raw_snapshots(spark, folder), target or scratch_path(spark, "warehouse"))
 
 
 # Data tests ----------------------------------------------------------------
@@ -117,6 +125,10 @@ def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _cur(spark, folder)
 
 
+def audit_discount_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return market.audit_discount_claims(_cur(spark, folder), _stg(spark, folder))
+
+
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     return market.dataset_profile(_fact(spark, folder))
 
@@ -229,6 +241,10 @@ def price_trend_wow(spark: SparkSession, folder: str) -> DataFrame:
     return trends.price_trend_wow(_fact(spark, folder))
 
 
+def market_health_history(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.market_health_history(_fact(spark, folder))
+
+
 def review_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return trends.review_velocity(_fact(spark, folder))
 
@@ -320,19 +336,19 @@ def _loads_per_batch(raw: DataFrame, batches: int) -> int:
     return max(1, -(-loads // batches))
 
 
-def upsert_product_dimension(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """Merges the folder's raw table into a fresh dimension in `batches` batches
-    of load times, oldest first."""
+def upsert_product_dimension(spark: SparkSession, folder: str, batches: int = 4, target: str | None = None) -> DataFrame:
+    """Merges the folder's new loads into the dimension at `target` (default: a fresh
+    one) in `batches` batches of load times, oldest first."""
     raw = raw_snapshots(spark, folder)
-    run = scratch_path(spark, "dimension")
+    run = target or scratch_path(spark, "dimension")
     return incremental.upsert_product_dimension(raw, f"{run}/state", f"{run}/progress", _loads_per_batch(raw, batches))
 
 
-def incremental_price_history(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """Maintains a fresh fact table from the folder's raw table in `batches`
-    batches of load times, oldest first."""
+def incremental_price_history(spark: SparkSession, folder: str, batches: int = 4, target: str | None = None) -> DataFrame:
+    """Adds the folder's new loads to the fact table at `target` (default: a fresh one)
+    in `batches` batches of load times, oldest first."""
     raw = raw_snapshots(spark, folder)
-    run = scratch_path(spark, "history")
+    run = target or scratch_path(spark, "history")
     return incremental.incremental_price_history(raw, f"{run}/store", f"{run}/fact", f"{run}/progress", _loads_per_batch(raw, batches))
 
 

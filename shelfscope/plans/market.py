@@ -41,6 +41,7 @@ from shelfscope.functions.sql import mean_sql, pct_sql, r2_sql
 from shelfscope.operators.ranking import first_per_group, global_row_number, top_k
 from shelfscope.plans.dimensions import PRODUCT_DIMENSION_SQL
 from shelfscope.plans.history import PRICE_HISTORY_SQL
+from shelfscope.plans.staging import STAGING_SQL
 
 PRICE_TIER_EDGES = (25.0, 50.0, 100.0, 250.0)
 PRICE_TIER_NAMES = ("under_25", "25_to_50", "50_to_100", "100_to_250", "250_plus")
@@ -65,6 +66,25 @@ def with_measures(cur: DataFrame) -> DataFrame:
     return cur.select("*", positive_price().alias("price"), priced_discount().alias("disc"), launch_ready().alias("ready"))
 
 
+def audit_discount_claims(cur: DataFrame, stg: DataFrame, days: int = 30) -> DataFrame:
+    """Each discounted product's price against the lowest price it was offered at in the
+    `days` days before, over all staging rows and not only each day's kept one.
+
+    Offers are first reduced to the lowest price per product and day, so the join
+    meets at most one row a day, however many rows a product has.
+    """
+    claims = with_measures(cur).where(F.col("disc") > 0).select("product_id", "category", "snapshot_date", "sale_price", "discount_pct")
+    offers = stg.where((F.col("sale_price") > 0) & F.col("snapshot_date").isNotNull())
+    lows = offers.groupBy(F.col("product_id").alias("offered"), F.col("snapshot_date").alias("day")).agg(F.min("sale_price").alias("low"))
+    earlier = (F.col("product_id") == F.col("offered")) & F.date_diff("snapshot_date", "day").between(1, days)
+    audited = claims.join(lows, earlier, "left").groupBy(*claims.columns).agg(F.min("low").alias("earlier_low"))
+    return audited.select(
+        "*",
+        ((F.col("earlier_low") - F.col("sale_price")) / F.col("earlier_low") * 100).alias("real_discount_pct"),
+        (F.col("sale_price") < F.col("earlier_low")).alias("genuine"),
+    )
+
+
 def dataset_profile(fact: DataFrame) -> DataFrame:
     """One row profiling the fact table: records, products, categories, price,
     rating and date ranges."""
@@ -480,6 +500,15 @@ def _with_cur(body: str) -> str:
     return f"WITH cur0 AS ({CURRENT_CATALOG_SQL}), cur AS (SELECT *, {_PRICE} AS price, {_DISC} AS disc, {_READY} AS ready FROM cur0)\n{body}"
 
 
+AUDIT_DISCOUNT_CLAIMS_SQL = _with_cur(f""", audited AS (
+  SELECT product_id, any_value(category) AS category, any_value(cur.snapshot_date) AS snapshot_date, any_value(cur.sale_price) AS sale_price,
+    any_value(discount_pct) AS discount_pct, min(s.sale_price) AS earlier_low
+  FROM cur LEFT JOIN (SELECT product_id AS offered, sale_price, snapshot_date FROM ({STAGING_SQL}) WHERE sale_price > 0) s
+    ON offered = product_id AND cur.snapshot_date - s.snapshot_date BETWEEN 1 AND 30
+  WHERE disc > 0 GROUP BY product_id)
+SELECT *, (earlier_low - sale_price) / earlier_low * 100 AS real_discount_pct, sale_price < earlier_low AS genuine FROM audited
+""")
+
 DATASET_PROFILE_SQL = f"""
 WITH fct AS ({PRICE_HISTORY_SQL})
 SELECT count(*) AS records, count(DISTINCT product_id) AS products, count(DISTINCT category) AS categories,

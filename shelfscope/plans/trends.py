@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.metrics import SUPPLY_GAP_THRESHOLD, exact_mean, launch_ready, r2, safe_pct, week_start
+from shelfscope.functions.metrics import SUPPLY_GAP_THRESHOLD, exact_mean, launch_ready, positive_price, r2, safe_pct, week_start
 from shelfscope.functions.sql import mean_sql, pct_sql, r2_sql
-from shelfscope.operators.ranking import top_k
+from shelfscope.operators.ranking import first_per_group, top_k
 from shelfscope.plans.history import PRICE_HISTORY_SQL
 from shelfscope.plans.staging import STAGING_SQL
 
@@ -37,6 +37,43 @@ def price_trend_wow(fact: DataFrame) -> DataFrame:
     )
 
 
+def market_health_history(fact: DataFrame) -> DataFrame:
+    """The whole catalog as it stood at the end of each Monday-based week that has rows:
+    products seen so far, mean rating and price, in-stock rate and launch-ready products.
+
+    A product's last row of a week counts from that week on, until the week of its
+    next one. So each row adds its figures to one week and takes them from
+    another, and running sums over the weeks, one row each, give the catalog's.
+    Sums are exact decimals, so that nothing remains of rows taken away.
+    """
+    last = first_per_group(_dated(fact).withColumn("week_start", week_start()), ["product_id", "week_start"], [F.col("snapshot_date").desc()])
+    following = F.lead("week_start").over(Window.partitionBy("product_id").orderBy("week_start"))
+    turns = F.array(F.struct("week_start", F.lit(1).alias("sign")), F.struct(following.alias("week_start"), F.lit(-1).alias("sign")))
+    rows = last.select("rating", "in_stock", positive_price().alias("price"), launch_ready().alias("ready"), turns.alias("turns"))
+    moved = rows.select("*", F.inline("turns")).where(F.col("week_start").isNotNull())
+
+    def signed(value: Column) -> Column:
+        return F.sum(F.col("sign") * value)
+
+    sums = {"products": signed(F.lit(1)), "launch_ready": signed(F.col("ready").cast("int")),
+            "in_stock": signed(F.col("in_stock").cast("int")), "in_stock_n": signed(F.col("in_stock").isNotNull().cast("int"))}
+    for name in ("rating", "price"):
+        exact = F.col(name).try_cast("decimal(28,6)")
+        large = F.when(exact.isNull(), F.col(name).cast("double"))  # 23 digits or more
+        sums |= {name: signed(exact), f"{name}_n": signed(F.col(name).isNotNull().cast("int")),
+                 f"{name}_large": signed(large), f"{name}_large_n": signed(large.isNotNull().cast("int"))}
+    so_far = Window.orderBy("week_start")
+    catalog = moved.groupBy("week_start").agg(*[v.alias(k) for k, v in sums.items()]).select("week_start", *[F.sum(k).over(so_far).alias(k) for k in sums])
+
+    def mean(name: str) -> Column:
+        large = F.when(F.col(f"{name}_large_n") > 0, F.col(f"{name}_large")).otherwise(0.0)
+        return F.try_divide(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) + large, F.col(f"{name}_n"))
+
+    return catalog.select(
+        "week_start", "products", mean("rating").alias("avg_rating"), mean("price").alias("avg_price"),
+        F.try_divide("in_stock", "in_stock_n").alias("in_stock_rate"), "launch_ready")
+
+
 def review_velocity(fact: DataFrame) -> DataFrame:
     """New reviews between snapshots per category, summed and averaged; negative
     steps are kept so a drop and rebound cancel."""
@@ -289,3 +326,15 @@ SELECT snapshot_date, count(*) AS staged_rows, count(DISTINCT product_id) AS pro
   count(DISTINCT source_file) AS source_files
 FROM stg WHERE snapshot_date IS NOT NULL GROUP BY snapshot_date
 """
+
+# Every week's catalog picked anew from all rows up to its Sunday.
+MARKET_HEALTH_HISTORY_SQL = f"""
+WITH fct AS (SELECT * FROM ({PRICE_HISTORY_SQL}) WHERE snapshot_date IS NOT NULL),
+weeks AS (SELECT DISTINCT CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start FROM fct),
+seen AS (
+  SELECT week_start, fct.*, row_number() OVER (PARTITION BY week_start, product_id ORDER BY snapshot_date DESC) AS age
+  FROM weeks JOIN fct ON snapshot_date <= week_start + 6)
+SELECT week_start, count(*) AS products, {mean_sql('rating')} AS avg_rating, {mean_sql('CASE WHEN sale_price > 0 THEN sale_price END')} AS avg_price,
+  avg(CAST(in_stock AS INT)) AS in_stock_rate, count(*) FILTER (rating >= 4.0 AND in_stock AND review_count >= 500) AS launch_ready
+FROM seen WHERE age = 1 GROUP BY week_start
+"""

@@ -14,6 +14,7 @@ PAIRS = {
     "build_price_history_deduped_first": history.PRICE_HISTORY_DEDUPED_FIRST_SQL,
     "build_product_dimension": dimensions.PRODUCT_DIMENSION_SQL,
     "build_category_dimension": dimensions.CATEGORY_DIMENSION_SQL,
+    "build_attribute_history": dimensions.ATTRIBUTE_HISTORY_SQL,
     "run_quality_tests": quality.QUALITY_TESTS_SQL,
     "duplicate_key_values": quality.DUPLICATE_KEY_VALUES_SQL,
     "null_key_rows": quality.NULL_KEY_ROWS_SQL,
@@ -22,7 +23,7 @@ PAIRS = {
 PAIRS.update({
     name: getattr(market, name.upper() + "_SQL")
     for name in [
-        "current_catalog", "dataset_profile", "market_kpis", "category_distribution", "avg_discount_by_category",
+        "current_catalog", "audit_discount_claims", "dataset_profile", "market_kpis", "category_distribution", "avg_discount_by_category",
         "rating_histogram", "category_rating_benchmark", "price_quality_quadrants", "discount_depth_by_category",
         "brand_review_share", "price_architecture", "value_scores", "top_value_products", "discount_benchmark",
         "launch_readiness", "launch_ready_kpis", "launch_ready_by_category", "supply_gaps", "category_crowding",
@@ -31,7 +32,7 @@ PAIRS.update({
     ]
 })
 
-PAIRS.update({n: getattr(trends, n.upper() + "_SQL") for n in ['price_trend_wow', 'review_velocity', 'observation_gaps', 'biggest_price_moves', 'stock_transitions', 'supply_trend_weekly', 'product_churn_weekly', 'category_price_trend_weekly', 'category_price_index_weekly', 'launch_readiness_history', 'daily_coverage']})
+PAIRS.update({n: getattr(trends, n.upper() + "_SQL") for n in ['price_trend_wow', 'market_health_history', 'review_velocity', 'observation_gaps', 'biggest_price_moves', 'stock_transitions', 'supply_trend_weekly', 'product_churn_weekly', 'category_price_trend_weekly', 'category_price_index_weekly', 'launch_readiness_history', 'daily_coverage']})
 PAIRS.update({n: getattr(monitoring, n.upper() + "_SQL") for n in ['source_file_quality', 'column_parse_failures', 'repeated_raw_rows', 'currency_mix']})
 
 FOLDERS = ["sf0.01", "odd"]
