@@ -90,8 +90,11 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance:
 
 def host_scores(links: DataFrame, trusted: DataFrame, blocked: DataFrame) -> DataFrame:
     """(host, trust, distrust) from (src, dst, n) links and the `host` columns of the seeds."""
+    scratch = Scratch(links.sparkSession)
+
     def side(kind: str, src: str, dst: str) -> DataFrame:
-        totals = links.groupBy(src).agg(F.sum("n").alias("all"))
+        # Written, as Spark can split a host with very many links only in a join of tables.
+        totals = scratch.write(links.groupBy(src).agg(F.sum("n").alias("all")), "host-totals")
         shares = links.join(totals, src)
         return shares.select(F.lit(kind).alias("kind"), F.col(src).alias("src"), F.col(dst).alias("dst"), (F.col("n") / F.col("all")).alias("share"))
 
@@ -101,7 +104,8 @@ def host_scores(links: DataFrame, trusted: DataFrame, blocked: DataFrame) -> Dat
 
     scores = spread(side("trust", "src", "dst").unionByName(side("distrust", "dst", "src")),
                     seed("trust", trusted).unionByName(seed("distrust", blocked)))
-    return scores.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")])
+    by_host = scores.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")])
+    return scratch.write(by_host, "host-trust")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[str], page_id: str = "page_id",
