@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import utrim
 
+# The product id of rows with a blank SKU.
+UNKNOWN_PRODUCT = "unknown"
+
 # Accepted rating text: optional sign, digits and dots, optional exponent.
 RATING_PATTERN = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?$"
 
@@ -24,7 +27,7 @@ def _col(c) -> Column:
 
 def normalize_product_id(sku) -> Column:
     """Trimmed SKU; a blank SKU becomes 'unknown'. Case is kept."""
-    return F.coalesce(F.nullif(utrim(sku), F.lit("")), F.lit("unknown"))
+    return F.coalesce(F.nullif(utrim(sku), F.lit("")), F.lit(UNKNOWN_PRODUCT))
 
 
 def parse_price(text) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, quality, sketches, staging, trends
+from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, quality, repair, rivals, sketches, staging, trends
 from shelfscope.plans.models import check_published_models, rebuild_models as _rebuild
 from shelfscope.session import configure, scratch_path
 from shelfscope.sources import archives, landing
@@ -96,6 +96,13 @@ def rebuild_models(spark: SparkSession, folder: str, target: str | None = None)
     return _rebuild(raw_snapshots(spark, folder), target or scratch_path(spark, "warehouse"))
 
 
+def repair_price_errors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Sets suspect prices aside and builds the fact table without them, under the folder
+    `target` (default: a fresh one) as `suspect_prices` and `fct_weekly_snapshots`."""
+    run = target or scratch_path(spark, "repair")
+    return repair.repair_price_errors(_stg(spark, folder), f"{run}/suspect_prices", f"{run}/fct_weekly_snapshots")
+
+
 # Data tests ----------------------------------------------------------------
 
 def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +132,10 @@ def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _cur(spark, folder)
 
 
+def closest_rivals(spark: SparkSession, folder: str) -> DataFrame:
+    return rivals.closest_rivals(_cur(spark, folder))
+
+
 def audit_discount_claims(spark: SparkSession, folder: str) -> DataFrame:
     return market.audit_discount_claims(_cur(spark, folder), _stg(spark, folder))
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.metrics import positive_price, priced_discount
+from shelfscope.operators.materialize import materialize
 
 # Laplace smoothing of token counts.
 SMOOTHING = 1.0
@@ -126,9 +127,9 @@ def next_price_forecast(fact: DataFrame, min_history: int = MIN_HISTORY) -> Data
     forecaster is picked for each forecast date by its error on rows dated before
     it, so no price of that date or later is used.
     """
-    rows = fact.where(F.col("snapshot_date").isNotNull() & (F.col("sale_price") > 0)).select(
+    rows = materialize(fact.where(F.col("snapshot_date").isNotNull() & (F.col("sale_price") > 0)).select(
         "product_id", "snapshot_date", F.col("sale_price").alias("price")
-    )
+    ), "observed-prices")
     w = Window.partitionBy("product_id").orderBy("snapshot_date")
     cands = _forecasters(w)
     feats = rows.select(
@@ -168,9 +169,9 @@ def product_segments(cur: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    base = cur.select(
+    base = materialize(cur.select(
         "product_id", "category", positive_price().alias("price"), "rating", "review_count", priced_discount().alias("disc")
-    )
+    ), "segment-features")
     typical = base.agg(F.avg(F.log("price")), F.avg("rating")).first()
     feats = base.select(
         "*",

@@ -54,7 +54,8 @@ def source_file_quality(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("_reason") == NO_PRICE).alias("no_price"),
         F.count_if(staged & F.col("snapshot_date").isNull()).alias("undated_rows"),
         F.count_distinct(F.when(staged, F.col("product_id"))).alias("products"),
-        F.count_distinct("_loaded_at").alias("loads"),
+        # A file has few loads; a second distinct count would copy every row.
+        F.size(F.collect_set("_loaded_at")).cast("bigint").alias("loads"),
         F.min(F.when(staged, F.col("scraped_at"))).alias("first_scraped"),
         F.max(F.when(staged, F.col("scraped_at"))).alias("last_scraped"),
     )

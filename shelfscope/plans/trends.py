@@ -221,12 +221,16 @@ def category_price_index_weekly(fact: DataFrame) -> DataFrame:
 
 
 def daily_coverage(stg: DataFrame) -> DataFrame:
-    """Per scrape date: staged rows, products, categories and source files."""
+    """Per scrape date: staged rows, products, categories and source files.
+
+    A date has few categories and files, so these are counted as small sets; several
+    distinct counts would copy every row for each.
+    """
     return stg.where(F.col("snapshot_date").isNotNull()).groupBy("snapshot_date").agg(
         _count().alias("staged_rows"),
         F.count_distinct("product_id").alias("products"),
-        F.count_distinct("category").alias("categories"),
-        F.count_distinct("source_file").alias("source_files"),
+        F.size(F.collect_set("category")).cast("bigint").alias("categories"),
+        F.size(F.collect_set("source_file")).cast("bigint").alias("source_files"),
     )
 
 
