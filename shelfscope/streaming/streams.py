@@ -10,8 +10,9 @@
   Late rows may be months old, so there is no watermark: the stream keeps one
   state entry per (category, date, product) in the state store, emits updated
   entries each batch, and `foreachBatch` writes them under the batch id (a
-  replayed batch overwrites its own output). The result reads the latest value
-  of every entry and rolls the entries up to (category, date).
+  replayed batch overwrites its own output). Each run folds the batches since the
+  last one into a table of every entry's latest value, so no run reads the whole
+  log again, and rolls these entries up to (category, date).
 
 Every job runs with `availableNow`, processing what has arrived and stopping;
 run on a schedule, or with a processing-time trigger, it keeps up continuously.
@@ -19,6 +20,8 @@ run on a schedule, or with a processing-time trigger, it keeps up continuously.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from shelfscope.functions.metrics import r2
 from shelfscope.plans.staging import build_staging
 from shelfscope.sources.csv_files import parse_catalog_files
 from shelfscope.sources.landing import landing_entries
+from shelfscope.sources.tables import read_if_exists
 from shelfscope.schemas import RAW_CATALOG_COLUMNS, RAW_SCHEMA
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -98,12 +102,37 @@ def _write_batch(log_dir: str):
     return write
 
 
-def daily_category_prices(log: DataFrame) -> DataFrame:
-    """Roll the latest value of each (category, date, product) entry up to
-    (category, snapshot_date)."""
-    latest = log.groupBy("category", "snapshot_date", "product_id").agg(
-        F.max_by(F.struct("rows", "priced", "price_sum", "min_price", "max_price"), "batch_id").alias("e")
-    )
+def latest_entries(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The latest value `e` of each (category, date, product) entry in the log.
+
+    Batches newer than the last folded table are folded with it into a new one. A folded
+    table counts only once it is named in `_folded/done`, so a run that stops half-way
+    changes nothing.
+    """
+    folded = f"{log_dir}/_folded"
+    done = read_if_exists(spark, f"{folded}/done", "upto bigint, path string")
+    last = done.orderBy(F.col("upto").desc()).first() if done is not None else None
+    keys = ["category", "snapshot_date", "product_id"]
+    updates = spark.read.parquet(log_dir).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    if last:
+        updates = updates.where(F.col("batch_id") > last["upto"])
+    newest = updates.agg(F.max("batch_id")).first()[0]
+    if newest is None and last:
+        return spark.read.parquet(last["path"])
+    entries = updates.select(*keys, "batch_id", F.struct("rows", "priced", "price_sum", "min_price", "max_price").alias("e"))
+    if last:
+        entries = entries.unionByName(spark.read.parquet(last["path"]).withColumn("batch_id", F.lit(last["upto"])))
+    latest = entries.groupBy(*keys).agg(F.max_by("e", "batch_id").alias("e"))
+    if newest is None:
+        return latest
+    path = f"{folded}/{uuid.uuid4().hex}"
+    latest.write.parquet(path)
+    spark.createDataFrame([(newest, path)], "upto bigint, path string").write.mode("append").parquet(f"{folded}/done")
+    return spark.read.parquet(path)
+
+
+def daily_category_prices(latest: DataFrame) -> DataFrame:
+    """Roll the latest (category, date, product) entries up to (category, snapshot_date)."""
     agg = latest.groupBy("category", "snapshot_date").agg(
         F.sum("e.rows").cast("bigint").alias("staged_rows"),
         F.count(F.lit(1)).alias("products"),
@@ -126,7 +155,7 @@ def stream_daily_category_prices(spark: SparkSession, source_dir: str, log_dir:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     entries = _daily_entries(raw_file_stream(spark, source_dir, file_glob, max_files_per_trigger))
     _run(entries.writeStream.outputMode("update").foreachBatch(_write_batch(log_dir)), checkpoint)
-    return daily_category_prices(spark.read.parquet(log_dir))
+    return daily_category_prices(latest_entries(spark, log_dir))
 
 
 # Reference SQL for the streaming aggregate's final result.

@@ -56,7 +56,10 @@ def test_daily_aggregate_counts_late_rows_once(spark, scratch):
     streams.stream_daily_category_prices(spark, src, log, ckpt)
     move_parts(os.path.join(scratch, "parts"), ["part0", "part1"], src)
     streams.stream_daily_category_prices(spark, src, log, ckpt, max_files_per_trigger=1)
+    folds = spark.read.parquet(f"{log}/_folded/done").count()
     out = streams.stream_daily_category_prices(spark, src, log, ckpt)
+    # Each of the first two runs folded its batches; one without new rows has none to fold.
+    assert (folds, spark.read.parquet(f"{log}/_folded/done").count()) == (2, 2)
     stg = build_staging(raw).where(F.col("snapshot_date").isNotNull())
     price = F.when(F.col("sale_price") > 0, F.col("sale_price"))
     exact = stg.groupBy("category", "snapshot_date").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("product_id").alias("p"), F.min(price).alias("lo"))
