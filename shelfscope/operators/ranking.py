@@ -5,6 +5,8 @@
   task sends at most n rows per group; a hot group never moves whole.
 * `top_k` is a global `orderBy().limit(k)`, planned as `TakeOrderedAndProject`
   (per-partition top-k, then a merge of k rows per partition).
+* `median_per_group` counts rows per value first, so a hot group is as many rows as it
+  has distinct values, however many rows it holds.
 * `running_total` and `global_row_number` sum or number every row of an
   unbounded result without pulling it into one partition: the rows are written once
   in range-partitioned order, then get their partition's offset.
@@ -39,6 +41,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str) -> Data
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def median_per_group(df: DataFrame, keys: Sequence[str], value: str, median_col: str) -> DataFrame:
+    """The exact median of each group: the mean of the two middle values if their number is even.
+    `value` must not be NULL."""
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    group = Window.partitionBy(*keys)
+    placed = counts.select(*keys, value, F.sum("__n").over(group.orderBy(value)).alias("__upto"), F.sum("__n").over(group).alias("__all"))
+    # The two middle rows, which are one and the same when the number of rows is odd.
+    lower = F.min(F.when(2 * F.col("__upto") >= F.col("__all"), F.col(value)))
+    upper = F.min(F.when(2 * F.col("__upto") > F.col("__all"), F.col(value)))
+    return placed.groupBy(*keys).agg(((lower + upper) / 2).alias(median_col))
+
+
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 

@@ -12,11 +12,12 @@ back, where Spark can then split a product that holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.cleaning import UNKNOWN_PRODUCT
 from shelfscope.operators.materialize import Scratch
+from shelfscope.operators.ranking import median_per_group
 from shelfscope.plans.history import PRICE_HISTORY_SQL, build_price_history, write_price_history
 from shelfscope.plans.staging import STAGING_SQL
 
@@ -27,13 +28,7 @@ def typical_prices(stg: DataFrame) -> DataFrame:
     """(product_id, typical_price): the exact median of each product's positive sale
     prices. Rows without a product key share one id and are left out."""
     priced = stg.where((F.col("sale_price") > 0) & (F.col("product_id") != UNKNOWN_PRODUCT))
-    counts = priced.groupBy("product_id", "sale_price").agg(F.count(F.lit(1)).alias("n"))
-    product = Window.partitionBy("product_id")
-    placed = counts.select("product_id", "sale_price", F.sum("n").over(product.orderBy("sale_price")).alias("upto"), F.sum("n").over(product).alias("all"))
-    # The two middle rows, which are one and the same when the number of rows is odd.
-    lower = F.min(F.when(2 * F.col("upto") >= F.col("all"), F.col("sale_price")))
-    upper = F.min(F.when(2 * F.col("upto") > F.col("all"), F.col("sale_price")))
-    return placed.groupBy("product_id").agg(((lower + upper) / 2).alias("typical_price"))
+    return median_per_group(priced, ["product_id"], "sale_price", "typical_price")
 
 
 def repair_price_errors(stg: DataFrame, quarantine: str, fact: str, factor: float = 10.0) -> DataFrame:

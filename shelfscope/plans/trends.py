@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.metrics import SUPPLY_GAP_THRESHOLD, exact_mean, launch_ready, positive_price, r2, safe_pct, week_start
 from shelfscope.functions.sql import mean_sql, pct_sql, r2_sql
-from shelfscope.operators.ranking import first_per_group, top_k
+from shelfscope.operators.materialize import materialize
+from shelfscope.operators.ranking import first_per_group, median_per_group, top_k
 from shelfscope.plans.history import PRICE_HISTORY_SQL
 from shelfscope.plans.staging import STAGING_SQL
 
@@ -163,15 +164,18 @@ def product_churn_weekly(fact: DataFrame) -> DataFrame:
 
 
 def category_price_trend_weekly(fact: DataFrame) -> DataFrame:
-    """Mean and median positive sale price per category and week. The exact
-    median keeps a value-to-count map per group, bounded by distinct prices."""
-    rows = _dated(fact).where(F.col("sale_price") > 0)
-    return rows.groupBy("category", week_start().alias("week_start")).agg(
+    """Mean and exact median positive sale price per category and week. The observed
+    prices are written once for both."""
+    observed = _dated(fact).where(F.col("sale_price") > 0).select("category", week_start().alias("week_start"), "product_id", "sale_price")
+    rows = materialize(observed, "weekly-prices")
+    means = rows.groupBy("category", "week_start").agg(
         _count().alias("observations"),
         F.count_distinct("product_id").alias("products"),
         r2(exact_mean("sale_price")).alias("avg_price"),
-        r2(F.median("sale_price")).alias("median_price"),
     )
+    medians = median_per_group(rows, ["category", "week_start"], "sale_price", "median_price")
+    same = F.col("m.category").eqNullSafe(F.col("d.category")) & (F.col("m.week_start") == F.col("d.week_start"))
+    return means.alias("m").join(medians.alias("d"), same).select("m.*", r2("d.median_price").alias("median_price"))
 
 
 def launch_readiness_history(fact: DataFrame) -> DataFrame:
