@@ -1,14 +1,14 @@
-"""Benchmark passages in training documents: rare n-gram seeds, then local alignment.
+"""Benchmark passages in training documents: word seeds, then local alignment.
 
-Seeds are three-word runs of a benchmark item. How often each occurs is counted
-over all documents, and every item looks for its rarest half, so an item whose
-passage was copied very often still has seeds. Where a document holds a seed, the
-stretch around it is aligned with the item by Smith-Waterman over words, which
-finds edited and paraphrased copies too. The score is the alignment's share of what
-a full copy would reach.
+Seeds are three words of a benchmark item in a row, or with one word left out before
+the third. A document is read in the same two ways, so a seed survives replaced,
+dropped and added words: a copy with every third word replaced still holds some. All
+seeds of an item count. Where a document holds one, the stretch around it is aligned with
+the item by Smith-Waterman over words, unless they share too few words. The score is
+the alignment's share of what a full copy would reach. Not found is a copy with a
+word added after nearly every word, which leaves no seed.
 
-Documents are scanned where they lie; only counts of benchmark n-grams and the
-matches move. The benchmark reaches the tasks in blocks of about `block_chars`
+Documents are scanned where they lie; only the matches move. The benchmark reaches the tasks in blocks of about `block_chars`
 characters, one scan for each, so its size does not bound what can be checked.
 
 Defined results: words are runs of letters, digits and underscores in lower case; NULL
@@ -21,12 +21,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +33,22 @@ from shelfscope.llm.expansion import expand_rows
 
 _WORD = re.compile(r"\w+")
 SEED_WORDS = 3
+SEED_SHAPES = ((0, 1, 2), (0, 1, 3))
 _ID_BITS = 20  # word numbers fit three to a 64-bit code
 MATCH, MISMATCH, GAP = 2, -1, -1
 MATCHES = "item bigint, score double, first_word bigint, last_word bigint"
 
 
-def seed_codes(ids: np.ndarray) -> np.ndarray:
-    """The code of the n-gram starting at each word; zero where it has an unknown word (id 0)."""
-    if len(ids) < SEED_WORDS:
-        return np.zeros(0, dtype=np.int64)
-    parts = [ids[i:len(ids) - SEED_WORDS + 1 + i] for i in range(SEED_WORDS)]
-    known = np.logical_and.reduce([p > 0 for p in parts])
-    return np.where(known, reduce(lambda a, b: a << _ID_BITS | b, parts), 0)
+def seed_codes(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all seeds and the word each starts at; seeds with an unknown word (id 0) are left out."""
+    codes, starts = [], []
+    for shape in SEED_SHAPES:
+        n = max(0, len(ids) - shape[-1])
+        parts = [ids[i:n + i] for i in shape]
+        known = np.flatnonzero(np.logical_and.reduce([p > 0 for p in parts]))
+        codes.append(reduce(lambda a, b: a << _ID_BITS | b, [p[known] for p in parts]))
+        starts.append(known)
+    return np.concatenate(codes), np.concatenate(starts)
 
 
 class ItemBlock:
@@ -55,8 +58,8 @@ class ItemBlock:
         self.vocabulary: dict[str, int] = {}
         self.items = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in _WORD.findall((t or "").lower())], dtype=np.int64)
                       for t in texts]
-        # A short item is padded with a word that no text has, and matched by its own words.
-        self.codes = [np.unique(seed_codes(i)) for i in self.items]
+        self.counts = [Counter(i.tolist()) for i in self.items]
+        # A short item has no seeds and is looked for by its first word.
         self.short = [i for i, words in enumerate(self.items) if 0 < len(words) < SEED_WORDS]
 
     def number(self, text: str | None) -> np.ndarray:
@@ -79,11 +82,11 @@ def align(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 
 
 def _stretches(hits: list[tuple[int, int]], length: int, n_words: int) -> Iterator[tuple[int, int]]:
-    """Merged stretches of a document around the estimated starts of an item's copies."""
+    """Merged stretches of a document around the first and last estimated starts of an item's copies."""
     slack = length // 2 + SEED_WORDS
     current = None
-    for start in sorted(at - inside for at, inside in hits):
-        a, b = max(0, start - slack), min(n_words, start + length + slack)
+    for first, last in sorted(hits):
+        a, b = max(0, first - slack), min(n_words, last + length + slack)
         if current and a <= current[1]:
             current = (current[0], max(current[1], b))
         else:
@@ -93,27 +96,45 @@ def _stretches(hits: list[tuple[int, int]], length: int, n_words: int) -> Iterat
     yield current
 
 
-def _matcher(block: ItemBlock, seeds: np.ndarray, owners: list[list[tuple[int, int]]], min_score: float):
-    """Gives the function that finds a text's matches; owners has, for each seed code,
-    the (item, word position) pairs it stands at."""
+def item_seeds(block: ItemBlock) -> tuple[np.ndarray, list[list[tuple[int, int, int]]]]:
+    """All seeds, and for each the items that hold it with its first and last place there."""
+    owners: dict[int, list] = defaultdict(list)
+    for i, words in enumerate(block.items):
+        places: dict[int, tuple[int, int]] = {}
+        for code, at in zip(*(x.tolist() for x in seed_codes(words))):
+            first, last = places.get(code, (at, at))
+            places[code] = min(first, at), max(last, at)
+        for code, (first, last) in places.items():
+            owners[code].append((i, first, last))
+    seeds = np.array(sorted(owners), dtype=np.int64)
+    return seeds, [owners[c] for c in seeds.tolist()]
+
+
+def _matcher(block: ItemBlock, min_score: float):
+    """Gives the function that finds a text's matches."""
+    seeds, owners = item_seeds(block)
+
     def match(text: str | None) -> Iterator[tuple]:
         ids = block.number(text)
-        codes = seed_codes(ids)
+        codes, starts = seed_codes(ids)
         hits: dict[int, list] = defaultdict(list)
         if len(seeds) and len(codes):
             place = np.minimum(np.searchsorted(seeds, codes), len(seeds) - 1)
-            for at in np.flatnonzero(seeds[place] == codes).tolist():
-                for item, inside in owners[place[at]]:
-                    hits[item].append((at, inside))
+            held = np.flatnonzero(seeds[place] == codes)
+            for at, seed in zip(starts[held].tolist(), place[held].tolist()):
+                for item, first, last in owners[seed]:
+                    hits[item].append((at - last, at - first))
         for item in block.short:
-            hits[item] += [(at, 0) for at in np.flatnonzero(ids == block.items[item][0]).tolist()]
+            hits[item] += [(at, at) for at in np.flatnonzero(ids == block.items[item][0]).tolist()]
         for item, found in hits.items():
             words = block.items[item]
             full, best = MATCH * len(words), (0, 0, 0)
             for a, b in _stretches(found, len(words), len(ids)) if found else ():
                 window = ids[a:b]
                 # No alignment can score more than the words both sides have.
-                if MATCH * np.isin(words, window).sum() >= max(min_score * full, best[0] + 1):
+                there = Counter(window.tolist())
+                shared = sum([min(n, there.get(w, 0)) for w, n in block.counts[item].items()])
+                if MATCH * shared >= max(min_score * full, best[0] + 1):
                     score, end = align(words, window)
                     if score > best[0]:
                         best = (score, max(a, a + end - len(words)), a + end - 1)
@@ -123,40 +144,6 @@ def _matcher(block: ItemBlock, seeds: np.ndarray, owners: list[list[tuple[int, i
     return match
 
 
-def _count_seeds(docs: DataFrame, text: str, block: ItemBlock) -> dict[int, int]:
-    """How often each n-gram of the block's items occurs in all documents."""
-    wanted = np.unique(np.concatenate([*block.codes, np.zeros(0, np.int64)]))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(wanted) + 1, dtype=np.int64)
-        for batch in batches:
-            for t in batch[text]:
-                codes = seed_codes(block.number(t))
-                codes = codes[codes > 0]
-                place = np.searchsorted(wanted, codes)
-                place[(place == len(wanted)) | (wanted[np.minimum(place, len(wanted) - 1)] != codes)] = len(wanted)
-                np.add.at(total, place, 1)
-        seen = np.flatnonzero(total[:-1])
-        yield pd.DataFrame({"code": wanted[seen], "n": total[seen]})
-
-    if not len(wanted):
-        return {}
-    counts = docs.select(text).mapInPandas(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n"))
-    return {r[0]: r[1] for r in counts.collect()}
-
-
-def rare_seeds(block: ItemBlock, counts: dict[int, int]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
-    """The rarest half of every item's n-grams, and where they stand."""
-    owners: dict[int, list] = defaultdict(list)
-    for i, codes in enumerate(block.codes):
-        rarest = sorted(codes.tolist(), key=lambda c: (counts.get(c, 0), c))[:math.ceil(len(codes) / 2)]
-        places = seed_codes(block.items[i])
-        for code in rarest:
-            owners[code].append((i, int(np.flatnonzero(places == code)[0])))
-    seeds = np.array(sorted(owners), dtype=np.int64)
-    return seeds, [owners[c] for c in seeds.tolist()]
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", item_id: str = "item_id", item_text: str = "text",
                min_score: float = 0.5, block_chars: int = 16_000_000) -> DataFrame:
     """One row per document row and benchmark item found in it: the columns `keep`,
@@ -167,8 +154,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str
     for part in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "item_text"), F.lit(blocks)) == part).distinct().collect()
         block = ItemBlock([r["item_text"] for r in rows])
-        seeds, owners = rare_seeds(block, _count_seeds(docs, text, block))
-        matches = expand_rows(docs, keep, [text], MATCHES, lambda b=block, s=seeds, o=owners: _matcher(b, s, o, min_score))
+        matches = expand_rows(docs, keep, [text], MATCHES, lambda b=block: _matcher(b, min_score))
         names = docs.sparkSession.createDataFrame([(i, r["item_id"]) for i, r in enumerate(rows)], f"item bigint, item_id {items.schema['item_id'].dataType.simpleString()}")
         # The names are no more than the block, which has a bounded size.
         named = matches.join(F.broadcast(names), "item").select(*keep, "item_id", "score", "first_word", "last_word")

@@ -48,6 +48,19 @@ def test_copies_and_edited_copies_are_found(spark):
         assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark, ["doc_id"], block_chars=block_chars).collect()} == leaks
 
 
+def test_copies_with_many_edits_are_found(spark):
+    rng = random.Random(4)
+    items = [["".join(rng.choices("klmnoprst", k=4)) for _ in range(rng.randint(20, 50))] for _ in range(30)]
+    edits = {
+        "fourth replaced": lambda i, w: ["changed"] if i % 4 == 3 else [w], "third replaced": lambda i, w: ["changed"] if i % 3 == 2 else [w],
+        "fourth dropped": lambda i, w: [] if i % 4 == 3 else [w], "added after each second": lambda i, w: [w, "more"] if i % 2 else [w],
+    }
+    rows = [(n, f"before it {' '.join(x for i, w in enumerate(item) for x in edit(i, w))} after it") for edit in edits.values() for n, item in enumerate(items)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = find_leaks(docs, spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)], "item_id bigint, text string"), ["doc_id"]).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((n, n) for n, _ in rows)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "say hello world today"), (1, None), (2, ""), (3, "hello world"), (3, "hello world")], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(1, "Hello, world"), (2, None), (None, "")], "item_id bigint, text string")
