@@ -1,22 +1,23 @@
-"""Removal of passages that repeat across documents, in content-defined line chunks.
-
-A document's lines are grouped into chunks. A rolling hash over the hashes of the
-last two lines decides after which line a chunk ends, and a line of `passage_words`
-words or more is a chunk of its own; so the same passage falls into the same chunks
-wherever it stands, whatever lines come before it. Chunks are then counted over
-all documents, grouped by their bytes. The first place of a chunk, by document id
-and line, keeps it. Elsewhere a run of neighbouring repeated chunks is removed when
-it is more than one short line: when it has a chunk of several lines or of
-`passage_words` words, or two chunks that also follow each other at their first
-place. A single short line that many documents share stays.
+"""Removal of passages that repeat across documents, whole lines at a time.
+
+A passage is a run of lines with `passage_words` words or more in total. From every
+line the shortest such run that starts there and the shortest that ends there are
+looked up over all documents. Where a passage repeats, these runs inside it repeat too,
+and together they cover all its lines, whatever stands around it. The first place of a
+run, by document id and line, keeps it; elsewhere its lines are removed. Shorter
+repeats stay, such as a line that many documents share or closing brackets in code.
+
+Runs are compared by 128-bit digests, so that no text is shuffled for it.
 
 Defined results: a NULL or empty text is unchanged; rows repeated with the same id
 and text count as one place and all keep it; of rows with equal ids the smaller text
-hash comes first; NULL ids come first. Other columns pass through.
+hash comes first; NULL ids come first; a run that overlaps its own first place stays; in
+scripts without spaces two characters count as a word. Other columns pass through.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,88 +29,73 @@ from pyspark.sql import functions as F
 from shelfscope.llm.expansion import expand_rows
 from shelfscope.operators.materialize import Scratch
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+
 
+def count_words(line: str) -> int:
+    return len(line.split()) + (0 if line.isascii() else len(_UNSPACED.findall(line)) // 2)
 
-def chunk_bounds(lines: list[str], passage_words: int, chunk_lines: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each chunk starts (with the number of lines at the end), and the words of each line."""
-    words = np.array([line.count(" ") + 1 if line else 0 for line in lines])
-    hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], dtype=np.uint64)
-    previous = np.concatenate([[np.uint64(0)], hashes[:-1]])
-    rolling = (previous * _MULTIPLIER + hashes) * _MULTIPLIER
-    ends = (rolling >> np.uint64(32)) % np.uint64(chunk_lines) == 0
-    long = words >= passage_words
-    ends |= long
-    ends[:-1] |= long[1:]
-    ends[-1] = True
-    return np.concatenate([[0], np.flatnonzero(ends) + 1]), words
 
+def shortest_passages(lines: list[str], passage_words: int) -> list[tuple[int, int]]:
+    """(start, end) of the shortest runs with `passage_words` words from and up to each line that has words."""
+    words = np.array([count_words(line) for line in lines])
+    total = np.concatenate([[0], np.cumsum(words)])
+    at = np.flatnonzero(words)
+    ends = np.searchsorted(total, total[at] + passage_words)
+    starts = np.searchsorted(total, total[at + 1] - passage_words, side="right") - 1
+    whole, reached = ends <= len(lines), starts >= 0
+    return sorted({*zip(at[whole].tolist(), ends[whole].tolist()), *zip(starts[reached].tolist(), (at[reached] + 1).tolist())})
 
-def _chunker(passage_words: int, chunk_lines: int, with_text: bool):
-    def chunks(text: str | None) -> Iterator[tuple]:
-        if not text:
-            return
-        lines = text.split("\n")
-        starts, words = chunk_bounds(lines, passage_words, chunk_lines)
-        for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-            chunk = "\n".join(lines[a:b])
-            if chunk:
-                row = (a, b - a, int(words[a:b].sum()), xxhash.xxh3_128_digest(chunk))
-                yield (*row, chunk) if with_text else row
 
-    return chunks
+def _passages(passage_words: int):
+    def find(text: str | None) -> Iterator[tuple]:
+        if text:
+            lines = text.split("\n")
+            for a, b in shortest_passages(lines, passage_words):
+                yield a, b, xxhash.xxh3_128_digest("\n".join(lines[a:b]))
 
+    return find
 
-def kept_lines(text: str | None, repeated: np.ndarray | None, passage_words: int) -> str | None:
-    """`text` without the runs of repeated chunks worth removing.
 
-    `repeated` has (start, lines, words, document key and start of the first place).
-    """
+def kept_lines(text: str | None, repeated: np.ndarray | None) -> str | None:
+    """`text` without the lines of the repeated runs, given as (start, end)."""
     if text is None or repeated is None or not len(repeated):
         return text
     lines = text.split("\n")
     drop = np.zeros(len(lines), dtype=bool)
-    runs: list[list] = []
-    for chunk in sorted(map(tuple, repeated)):
-        if runs and runs[-1][-1][0] + runs[-1][-1][1] == chunk[0]:
-            runs[-1].append(chunk)
-        else:
-            runs.append([chunk])
-    for run in runs:
-        follows = any(a[3] == b[3] and a[4] + a[1] == b[4] for a, b in zip(run, run[1:]))
-        if follows or any(n > 1 or words >= passage_words for _, n, words, *_ in run):
-            drop[run[0][0]:run[-1][0] + run[-1][1]] = True
+    for a, b in repeated:
+        drop[a:b] = True
     return "\n".join(line for line, gone in zip(lines, drop) if not gone)
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                             passage_words: int = 50, chunk_lines: int = 2) -> DataFrame:
+                             passage_words: int = 50) -> DataFrame:
     """`docs` with the repeated passages cut out of `text`, and the column
     `removed_lines`, which replaces one of that name."""
     scratch = Scratch(docs.sparkSession)
     key, text_key = F.xxhash64(doc_id, text), F.crc32(F.coalesce(text, F.lit("")))
     keyed = docs.select(F.col(doc_id).alias("id"), key.alias("key"), text_key.alias("text_key"), F.col(text).alias("text"))
-    made = "start bigint, lines bigint, words bigint, digest binary"
+    places = expand_rows(keyed, ["id", "key", "text_key"], ["text"], "start int, end int, digest binary", lambda: _passages(passage_words))
     place = F.struct("id", "key", "start")
-    # Grouping by the chunk itself compares bytes; the digest only carries the result back.
-    whole = expand_rows(keyed, ["id", "key"], ["text"], made + ", chunk string", lambda: _chunker(passage_words, chunk_lines, True))
-    counted = whole.groupBy("digest", "chunk").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = scratch.write(counted.where("first != last").select("digest", "first"), "repeated-chunks")
-    places = expand_rows(keyed, ["id", "key", "text_key"], ["text"], made, lambda: _chunker(passage_words, chunk_lines, False))
-    later = places.join(repeated, "digest").where(~place.eqNullSafe(F.col("first")))
-    chunk = F.array("start", "lines", "words", "first.key", "first.start")
-    per_row = scratch.write(later.groupBy("key", "text_key").agg(F.collect_set(chunk).alias("chunks")), "repeated-places")
+    counted = places.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = scratch.write(counted.where("first != last").select("digest", "first"), "repeated-passages")
+    same_text = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key"))
+    # A run has as many lines as its first place.
+    overlaps = same_text & (F.col("start") < F.col("first.start") + F.col("end") - F.col("start"))
+    later = places.join(repeated, "digest").where(~overlaps)
+    per_row = scratch.write(later.groupBy("key", "text_key").agg(F.collect_set(F.array("start", "end")).alias("runs")), "repeated-places")
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, chunks: pd.Series) -> pd.Series:
-        return pd.Series([kept_lines(t, c, passage_words) for t, c in zip(texts, chunks)], dtype=object)
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([kept_lines(t, r) for t, r in zip(texts, runs)], dtype=object)
 
     def n_lines(c: Column) -> Column:
         return F.when(F.length(c) > 0, F.length(c) - F.length(F.replace(c, F.lit("\n"), F.lit(""))) + 1).otherwise(0)
 
     marked = docs.withColumn("__key", key).withColumn("__text_key", text_key)
-    found = marked.join(per_row.select(F.col("key").alias("__key"), F.col("text_key").alias("__text_key"), F.col("chunks").alias("__chunks")),
+    found = marked.join(per_row.select(F.col("key").alias("__key"), F.col("text_key").alias("__text_key"), F.col("runs").alias("__runs")),
                         ["__key", "__text_key"], "left")
-    cleaned = found.withColumn("__cut", F.when(F.col("__chunks").isNotNull(), cut(text, "__chunks")).otherwise(F.col(text)))
+    cleaned = found.withColumn("__cut", F.when(F.col("__runs").isNotNull(), cut(text, "__runs")).otherwise(F.col(text)))
     cleaned = cleaned.withColumn("removed_lines", F.coalesce(n_lines(F.col(text)) - n_lines(F.col("__cut")), F.lit(0)))
-    return cleaned.withColumn(text, F.col("__cut")).drop("__cut", "__key", "__text_key", "__chunks").select(*dict.fromkeys([*docs.columns, "removed_lines"]))
+    return cleaned.withColumn(text, F.col("__cut")).drop("__cut", "__key", "__text_key", "__runs").select(*dict.fromkeys([*docs.columns, "removed_lines"]))

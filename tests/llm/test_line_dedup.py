@@ -25,12 +25,34 @@ def test_repeated_passages_stay_once_and_clean_text_stays(spark):
     assert [i for i in range(40) if long_line in after[i]] == [3]
     assert after[4] == texts[4]
     for i in (11, 25):
-        left = [x for x in block if x in after[i]]
-        assert len(left) <= 5
+        # The shared line may stand after the first line of the block and cut it off.
+        assert [x for x in block if x in after[i]] in ([], block[:1])
     for i in range(40):
         assert [x for x in after[i] if x in own[i]] == own[i] and "Shared by all" in after[i]
 
 
+def test_passages_of_few_short_lines_are_removed_whole(spark):
+    rng = random.Random(5)
+    rows, expected = [], {}
+    for n, (lines, words) in enumerate([(2, 30), (3, 20), (4, 15), (5, 12), (8, 10), (60, 1)] * 5):
+        passage = [line(rng, words) for _ in range(lines)]
+        for doc in (2 * n, 2 * n + 1):
+            own = [line(rng, 9) for _ in range(6)]
+            rows.append((doc, "\n".join(own[:3] + passage + own[3:])))
+            expected[doc] = "\n".join(own) if doc % 2 else rows[-1][1]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+
+
+def test_repeats_within_a_text_and_without_spaces(spark):
+    # Made-up Chinese lines.
+    rng = random.Random(6)
+    chinese = "\n".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(30)) for _ in range(4))
+    rows = [(1, "\n".join(["x"] * 120)), (2, chinese), (3, f"own line\n{chinese}\nend"), (4, "}\n}\nreturn"), (5, "}\n}\nreturn")]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {1: "\n".join(["x"] * 50), 2: chinese, 3: "own line\nend", 4: rows[3][1], 5: rows[4][1]}
+
+
 def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (2, "\n\n"), (2, "\n\n"), (3, "a"), (None, "a"), (4, "x\n" * 5000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
