@@ -2,7 +2,9 @@
 
 Each language has a raw-content zstandard dictionary cut from labelled texts. A
 text is compressed whole with every dictionary, and the language whose
-dictionary makes it smallest wins; case is ignored. The margin to the runner-up, as a share of
+dictionary makes it smallest wins; case is ignored. A dictionary only helps at the
+start of what is compressed, so a long text is compressed in stretches, each with the
+dictionary afresh, and their sizes are added up. The margin to the runner-up, as a share of
 the smallest size, tells how sure that is; a text with a narrow margin is rejected.
 
 The dictionaries come from a bounded sample of the labelled texts: per language
@@ -30,6 +32,7 @@ from shelfscope.operators.ranking import first_per_group
 UNDETERMINED = "und"
 LEVEL = 6
 PIECES, PIECE_CHARS = 256, 400
+STRETCH_BYTES = 32_000
 RESULT = "lang_pred string, score double, rejected boolean"
 
 
@@ -71,7 +74,8 @@ def classify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor],
     if not compressors or not text or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, True
     raw = text.lower().encode()
-    sizes = {name: len(c.compress(raw)) for name, c in compressors.items()}
+    stretches = [raw[i:i + STRETCH_BYTES] for i in range(0, len(raw), STRETCH_BYTES)]
+    sizes = {name: sum([len(c.compress(s)) for s in stretches]) for name, c in compressors.items()}
     best, *others = sorted(sizes, key=sizes.get)  # a stable sort: ties stay in order of frequency
     margin = (sizes[others[0]] - sizes[best]) / sizes[others[0]] if others else 1.0
     return best, margin, margin < min_margin

@@ -22,6 +22,14 @@ def test_held_out_texts_are_recognised(spark):
     assert n > 60 and right / n > 0.97 and kept / n > 0.95
 
 
+def test_the_margin_does_not_shrink_with_length(spark):
+    rng = random.Random(3)
+    labelled = spark.createDataFrame([(i, text_in(lang, rng, 80), lang) for i, lang in enumerate(list(SYLLABLES) * 60)], "doc_id bigint, text string, lang string")
+    texts = spark.createDataFrame([(n, text_in("bb", rng, n)) for n in (3_000, 300_000)], "doc_id bigint, text string")
+    short, long = language_id.identify(texts, language_id.learn_dictionaries(labelled)).orderBy("doc_id").collect()
+    assert short.lang_pred == long.lang_pred == "bb" and not long.rejected and long.score > short.score / 2
+
+
 def test_odd_texts(spark):
     rows = [(1, None, "aa"), (2, "", "aa"), (3, "123 !?", None), (4, "kato miru " * 30_000, None), (None, "schnung achver", "bb"), (5, "katomi rusekato", "aa")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
