@@ -11,7 +11,8 @@ page's body without what repeats or only links. Menus, headers, footers, sidebar
 notices, adverts, forms and reader comments are left out by element and by
 the words of their class or id.
 
-Every page counts towards its host's wrapper. Tasks align their own pages and hand on
+Every distinct page counts once towards its host's wrapper, however many addresses it
+has, and a text is the template's if most of them have it. Tasks align their own pages and hand on
 one wrapper a host; these are aligned in two rounds, so a host with a third of all
 pages is spread over many tasks. A wrapper is as large as the template, not as the pages.
 
@@ -163,7 +164,7 @@ def plan_of(wrapper: Wrapper) -> Plan:
         if left_out(block, inside):
             return 0
         inside = inside or marks_article(block)
-        if node.text and not node.repeated and node.pages >= FIXED_PAGES:
+        if node.text and not node.repeated and node.pages >= FIXED_PAGES and 2 * node.pages > wrapper.pages:
             fixed.update(node.text.split("\n"))
         return node.chars * inside + sum([marked_chars(c, inside) for c in node.children])
 
@@ -243,7 +244,8 @@ def infer_plans(pages: DataFrame, host: Column, html: str = "html", open_hosts:
     def finish(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [keys[0]], "plan": [plan_of(Wrapper.unpack(json.loads(_merge(rows["wrapper"])))).dump()]})
 
-    partial = pages.select(host.alias("host"), F.col(html).alias("html")).where("host != '' and html != ''").mapInPandas(wrap_pages, "host string, wrapper string")
+    distinct = pages.select(host.alias("host"), F.col(html).alias("html")).where("host != '' and html != ''").distinct()
+    partial = distinct.mapInPandas(wrap_pages, "host string, wrapper string")
     spread = partial.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(64)))
     merged = spread.groupBy("host", "part").applyInPandas(merge, "host string, wrapper string")
     return merged.groupBy("host").applyInPandas(finish, "host string, plan string")
@@ -265,8 +267,8 @@ def extract_main_text(pages: DataFrame, host: Column, html: str = "html") -> Dat
             else:
                 plan = known.get(raw) or known.setdefault(raw, Plan.load(raw))
             text = main_text(page, plan)
-            # A page without the marks of its host is read by its own wrapper.
-            texts.append(text if text or not plan.article else main_text(page, plan_of(wrap(page))))
+            # A page of which its host's plan leaves nothing is read by its own wrapper.
+            texts.append(text or main_text(page, plan_of(wrap(page))))
         return pd.Series(texts, dtype=object)
 
     named = plans.select(F.col("host").alias("__host"), F.col("plan").alias("__plan"))

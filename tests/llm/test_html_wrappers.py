@@ -23,6 +23,19 @@ def test_main_text_of_marked_and_plain_pages(spark):
     assert extract_main_text(pages.limit(0), host_of("url")).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    copy = "<h1>Opening hours</h1><p>Monday to Friday</p>"
+    rows = [(i, f"http://one.org/{i}", copy) for i in range(3)]
+    rows += [(10 + i, f"http://many.org/{i}", PLAIN.format(i, "")) for i in range(8)]
+    rows += [(20 + i, f"http://many.org/copy{i}", PLAIN.format("us", "<table><td>Only here</table>")) for i in range(4)]
+    # Pages that differ in a part; few of the host's pages have the table.
+    rows += [(30 + i, f"http://many.org/like{i}", PLAIN.format(f"like {i}", "<table><td>Only here</table>")) for i in range(3)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"), host_of("url")).collect()}
+    assert {found[i] for i in range(3)} == {"Opening hours\nMonday to Friday"}
+    assert found[10] == "About 0\nBody 0 text" and {found[20 + i] for i in range(4)} == {"About us\nBody us text\nOnly here"}
+    assert found[31] == "About like 1\nBody like 1 text\nOnly here"
+
+
 def test_wrapper_has_slots_options_and_repeats():
     pages = ["<div><h1>A</h1><p>x</p><p>y</p></div><i>same</i>", "<div><h1>B</h1><p>z</p><table></table></div><i>same</i>"]
     first, second = (wrap(parse(p)) for p in pages)
