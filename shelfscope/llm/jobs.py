@@ -71,9 +71,12 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The k nearest embeddings by binary code for every hundredth id."""
+    """The k nearest embeddings by binary code for every hundredth id. Vectors of
+    another length than most have no code."""
     vectors = corpus_table(spark, folder, "embeddings")
-    sized = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
+    lengths = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0")
+    most = lengths.orderBy(F.desc("count"), F.desc("n")).first()
+    sized = most["n"] if most else 0
     codes = vectors.select(F.col("vec_id").alias("id"), hamming_search.binary_code("embedding", sized).alias("code"))
     return hamming_search.nearest_codes(codes, codes.where("id % 100 = 0"), k)
 

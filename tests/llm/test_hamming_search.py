@@ -1,6 +1,7 @@
 import random
 
 from shelfscope.llm.hamming_search import binary_code, nearest_codes
+from shelfscope.llm.jobs import nearest_embeddings
 
 
 def plain_search(index, queries, k):
@@ -27,6 +28,12 @@ def test_search_equals_a_full_comparison(spark):
     assert sorted(map(tuple, found.collect())) == plain_search(rows, queries, 10)
 
 
+def test_one_longer_vector_leaves_the_others_their_codes(spark, scratch):
+    rows = [(i, [float(i % 7), 1.0, -1.0]) for i in range(200)] + [(200, [1.0] * 9), (201, None)]
+    spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    assert {r.query_id for r in nearest_embeddings(spark, scratch, 3).collect()} == {0, 100}
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, None), (4, [1.0]), (5, [-1.0, 0.5]), (6, [])]
     coded = spark.createDataFrame(rows, "id bigint, v array<float>").withColumn("code", binary_code("v", 2)).select("id", "code")
