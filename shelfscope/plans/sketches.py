@@ -17,8 +17,9 @@ DISTINCT_RSD = 0.01
 # Rank error of the quantile summary is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
-# Items kept by the frequent-items sketch; count error is a small multiple of n / this.
-TRACKED_ITEMS = 100_000
+# Items kept by the frequent-items sketch at least, and the most that Spark allows;
+# count error is a small multiple of n / this.
+TRACKED_ITEMS, MOST_TRACKED_ITEMS = 100_000, 1_000_000
 
 
 def approx_distinct_products_by_category(stg: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -47,12 +48,16 @@ def approx_top_brands(stg: DataFrame, min_share: float = 0.01, tracked: int = TR
     """Brands in at least `min_share` of staged rows with a brand, with
     approximate counts and shares, from one pass.
 
-    The sketch reports up to 1/min_share * 10 items; the share filter uses
+    The sketch tracks 100 / min_share items or more, so `min_share` can be 0.0001 at
+    least. It reports up to 1/min_share * 10 items; the share filter uses
     95% of the threshold, a margin far above the sketch's count error, so
     every qualifying brand passes and none far below it does.
     """
+    tracked = max(tracked, round(100 / min_share))
+    if tracked > MOST_TRACKED_ITEMS:
+        raise ValueError(f"min_share {min_share} needs {tracked} tracked items; at most {MOST_TRACKED_ITEMS} are possible")
     branded = stg.where(F.col("brand_name").isNotNull())
-    k = min(tracked, int(10 / min_share))
+    k = int(10 / min_share)
     agg = branded.agg(
         F.count(F.lit(1)).alias("_n"),
         F.expr(f"approx_top_k(brand_name, {k}, {tracked})").alias("_top"),

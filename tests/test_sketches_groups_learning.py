@@ -4,6 +4,7 @@ union-find, and the learned measures against their quality bars."""
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -151,3 +152,10 @@ def test_forecast_ignores_prices_from_its_date_on(spark):
         return {r.product_id: r.predicted_price for r in learning.next_price_forecast(fact).collect() if r.forecast_date <= day}
 
     assert forecasts(rows) == forecasts([(p, d, v * 9 if d >= day else v) for p, d, v in rows]) != {}
+
+
+def test_top_brands_of_a_small_share_are_all_found(spark):
+    stg = spark.range(50_000).selectExpr("concat('brand ', id % 500) as brand_name")
+    assert sketches.approx_top_brands(stg, min_share=0.001, tracked=100).count() == 500
+    with pytest.raises(ValueError):
+        sketches.approx_top_brands(stg, min_share=0.00001)
