@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    curve_packing, decontamination, hamming_search, html_wrappers, kd_sharding, language_id, license_scan, line_dedup, link_trust, simhash,
+    curve_packing, decontamination, hamming_search, html_wrappers, kd_sharding, language_id, license_scan, line_dedup, link_trust, periodic_runs, simhash,
 )
 from shelfscope.llm.license_scan import Template
 from shelfscope.llm.link_trust import Rule
@@ -121,3 +121,19 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The rule and verdict for every page's url."""
     return link_trust.judge_urls(corpus_table(spark, folder, "pages"), URL_RULES, BLOCKED_HOST_WORDS)
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """How much every document repeats itself: its number of runs, the run with most periods
+    (exponent_milli: in thousandths), and digests of all runs and of the collapsed text."""
+    found = periodic_runs.find_runs(docs, ["doc_id"])
+    # Numbers of periods are compared as fractions, without rounding.
+    by_periods = F.expr("""array_sort(runs, (a, b) -> int(CASE
+        WHEN a.length * b.period != b.length * a.period THEN sign(b.length * a.period - a.length * b.period)
+        WHEN a.start != b.start THEN sign(a.start - b.start) ELSE sign(a.period - b.period) END))""")
+    most = F.try_element_at(by_periods, F.lit(1))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
