@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    curve_packing, decontamination, hamming_search, html_wrappers, kd_sharding, language_id, license_scan, line_dedup, link_trust, periodic_runs, simhash,
+    curve_packing, decontamination, disclosure, hamming_search, html_wrappers, kd_sharding, language_id, license_scan, line_dedup, link_trust, periodic_runs, simhash,
+    token_alignment,
 )
 from shelfscope.llm.license_scan import Template
 from shelfscope.llm.link_trust import Rule
@@ -137,3 +138,24 @@ def report_periodic_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
         F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How every document's tokens correspond between two tokenizers, and how usual that is.
+    `tokenizers` is the folder of the vocabularies, by default the one that TOKENIZER_DIR names."""
+    pair = token_alignment.TokenizerPair.read(tokenizers or os.environ["TOKENIZER_DIR"])
+    aligned = token_alignment.align_tokens(corpus_table(spark, folder, "documents"), pair, ["doc_id"], digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of every document and the terms that reveal it: numbers by kind, a
+    digest of the data's own places, and all spans as kind:start:end."""
+    found = disclosure.find_disclosures(corpus_table(spark, folder, "documents"), ["doc_id"])
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    numbers = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in disclosure.KINDS]
+    base = written(F.filter("spans", lambda s: s["kind"].isin(disclosure.KINDS)))
+    return found.select("doc_id", *numbers, F.sha2(base, 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
