@@ -13,7 +13,9 @@ the words within `reach` characters of a value. From the first threshold on a te
 generalised to the kind of word it is, from the second on it is removed.
 
 One coincidence is no evidence: entity and term must meet in `min_contexts` different
-surroundings, and a copied passage counts as one.
+surroundings, and a copied passage counts as one. Edited copies of a passage differ a little
+each time; an entity whose surroundings share more than half of their terms with each
+other on average is taken to stand in such copies, and reveals nothing about single terms.
 
 Values and surroundings are hashed and only those near a value are counted; how many
 documents hold a term is then counted for the terms in question, which a filter of fixed size
@@ -50,6 +52,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"(?<!\w)\w{3,}")
+MAX_SHARED = 0.5  # of the terms around a value, on average, with those around it elsewhere
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 SCANNED = ("spans array<struct<kind:string,start:bigint,end:bigint,action:string>>, entities array<bigint>, "
            "contexts array<struct<entity:bigint,term:bigint,context:bigint,first:boolean,start:bigint,end:bigint>>")
@@ -157,11 +160,17 @@ def count_documents(docs: DataFrame, text: str, terms: KeyFilter) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, text: str, scanned: DataFrame, min_contexts: int, generalise: float) -> DataFrame:
     """(entity, term, disclosure) of the terms that reveal at least the share `generalise` of an entity."""
+    scratch = Scratch(docs.sparkSession)
     near = scanned.select(F.explode("contexts").alias("c")).select("c.*")
     # A context is counted once, a document once for each entity and term.
     by_context = near.groupBy("entity", "term", "context").agg(F.count_if("first").alias("n"))
-    together = by_context.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") >= min_contexts)
-    together = Scratch(docs.sparkSession).write(together, "terms-near-entities")
+    met = scratch.write(by_context.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("contexts")), "terms-near-entities")
+    # How much of one surrounding another one shares, on average over all pairs of them.
+    number = near.groupBy("entity").agg(F.count_distinct("context").alias("number"))
+    squares = met.groupBy("entity").agg(F.sum("contexts").alias("all"), F.sum(F.col("contexts") * F.col("contexts")).alias("squares"))
+    shared = (F.col("squares") - F.col("all")) / ((F.col("number") - 1) * F.col("all"))
+    varied = number.where(F.col("number") >= min_contexts).join(squares, "entity").where(shared <= MAX_SHARED).select("entity")
+    together = scratch.write(met.where(F.col("contexts") >= min_contexts).join(varied, "entity"), "terms-in-question")
     entities = scanned.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     terms = KeyFilter.of(together, "term")
     if not terms:

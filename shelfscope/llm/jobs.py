@@ -156,6 +156,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    numbers = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in disclosure.KINDS]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     base = written(F.filter("spans", lambda s: s["kind"].isin(disclosure.KINDS)))
-    return found.select("doc_id", *numbers, F.sha2(base, 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(number, disclosure.KINDS), F.sha2(base, 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

@@ -52,7 +52,8 @@ def test_terms_that_reveal_a_value_are_added(spark):
     rows += [(1000 + i, f"{words(9)} Quillon at +1 (555) 010-7788 {words(9)}") for i in range(8)]
     rows += [(2000, f"{words(9)} Vandermast vandermast@mail.example {words(9)}")]
     copied = f"{words(9)} Ostrander 10.1.2.3 {words(9)}"
-    rows += [(3000 + i, copied) for i in range(10)] + [(None, None), (1, ""), (1, "")]
+    edited = [copied.replace(copied.split()[i], "changed") for i in range(8)]
+    rows += [(3000 + i, c) for i, c in enumerate([copied] * 10 + edited)] + [(None, None), (1, ""), (1, "")]
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id bigint, text string, spans int")
     found = find_disclosures(docs, ["doc_id", "text"]).withColumn("clean", sanitised("text", "spans")).collect()
     assert len(found) == len(rows)
