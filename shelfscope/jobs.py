@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, quality, repair, rivals, sketches, staging, trends
+from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, quality, refresh, repair, rivals, sketches, staging, trends
 from shelfscope.plans.models import check_published_models, rebuild_models as _rebuild
 from shelfscope.session import configure, scratch_path
 from shelfscope.sources import archives, landing
@@ -312,12 +312,27 @@ def currency_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 # Ingestion ----------------------------------------------------------------
 
-def extract_new_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Lands new archives of the folder's archive table into a fresh landing
-    folder, skipping names the folder's landing table already has."""
+def extract_new_archives(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Lands new archives of the folder's archive table in the landing folder `target` (default: a
+    fresh one), skipping names that it or the folder's landing table already has."""
     entries = read_table(spark, folder, "archive_entries")
     landed = read_table(spark, folder, "landing_files").select("file_name")
-    return archives.extract_new_archives(entries, landed, scratch_path(spark, "landing"), scratch_path(spark, "extract-manifest"))
+    if target:
+        tables.make_folder(spark, target)
+        landed = landed.unionByName(landing.read_landing_folder(spark, target).select("file_name"))
+    return archives.extract_new_archives(entries, landed, target or scratch_path(spark, "landing"), scratch_path(spark, "extract-manifest"))
+
+
+def backfill_from_archives(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Builds landing folder, raw table and models under `target` (default: a fresh folder)
+    from the folder's archive table, month by month."""
+    return refresh.backfill_from_archives(read_table(spark, folder, "archive_entries"), target or scratch_path(spark, "backfill"))
+
+
+def reload_reissued_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the raw table, corrected where landing files differ from it, to `target`
+    (default: a fresh folder) and reports what was replaced."""
+    return landing.reload_reissued_files(read_table(spark, folder, "landing_files"), raw_snapshots(spark, folder), target or scratch_path(spark, "corrected-raw"))
 
 
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:

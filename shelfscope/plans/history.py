@@ -9,13 +9,13 @@ in that order and only afterwards is one row (the first) kept per product and
 date; with ``dedupe_first`` rows are deduplicated first and compared only with
 each other.
 
-Scale. One product can hold a tenth or more of all rows, so the default mode
-never puts a product's rows through one window task. The kept row of a day is
-that day's first row, and everything it needs from earlier rows lies in the
-last three rows of earlier days. Both are top-k-per-(product, day) selections,
-which Spark cuts down on the map side (partial ``WindowGroupLimit``) before the
-shuffle. Only one small summary per (product, day) then reaches the per-product
-window, whose groups are bounded by the number of distinct dates.
+Scale. One product can hold a tenth or more of all rows, so a product's rows never go
+through one window task. Within a day they are ordered by price first, so rows of one
+product, day and price stand together. One aggregate, which Spark combines on the map
+side, keeps of each such group its first and last row and its size. That is all that
+later rows ask for: the row before, and the prices of the three before. The raw table is
+read and parsed once, and the window over a product has as many rows as the product had
+different prices a day.
 """
 
 from __future__ import annotations
@@ -57,11 +57,6 @@ def tie_order() -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in TIE_DESC] + [F.col(c).asc_nulls_last() for c in TIE_ASC]
 
 
-def reverse_tie_order() -> list[Column]:
-    """The exact reverse of `tie_order`."""
-    return [F.col(c).asc_nulls_first() for c in TIE_DESC] + [F.col(c).desc_nulls_first() for c in TIE_ASC]
-
-
 def day_key(date_col: str = "snapshot_date") -> Column:
     """Non-null integer day (days since epoch); undated rows get the smallest value."""
     return F.coalesce(F.unix_date(F.col(date_col)), F.lit(_UNDATED_DAY))
@@ -113,35 +108,60 @@ def daily_survivors(stg: DataFrame) -> DataFrame:
     return first_per_group(_with_day(stg), ["product_id", "_day"], tie_order())
 
 
-def _history_all_rows(stg: DataFrame) -> DataFrame:
-    staged = _with_day(stg)
-    keys = ["product_id", "_day"]
-    first = first_per_group(staged, keys, tie_order())
-    # The last three rows of each day, nearest-to-the-end first (_rk = 1 is the last row).
-    tail = first_per_group(
-        staged.select(*keys, *[c for c in TIE_DESC + TIE_ASC if c not in keys]),
-        keys,
-        reverse_tie_order(),
-        n=RANGE_PRECEDING,
-        rank_col="_rk",
-    )
-    tails = tail.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("_rk", "sale_price", "rating", "review_count"))).alias("_tail")
-    )
-    days = first.join(tails, keys)
+def inverted_text(c: Column) -> Column:
+    """A text that sorts ascending as `c` does descending: every hexadecimal digit of its
+    bytes is mirrored, and its end comes after all digits."""
+    return F.concat(F.translate(F.hex(F.encode(c, "UTF-8")), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
 
-    w = Window.partitionBy("product_id").orderBy("_day")
-    empty = F.array().cast("array<struct<_rk:int,sale_price:double,rating:double,review_count:bigint>>")
-    prev = [F.coalesce(F.lag("_tail", i).over(w), empty) for i in range(1, RANGE_PRECEDING + 1)]
-    last_prev = F.lag("_tail", 1).over(w).getItem(0)
-    # The rows just before a day's first row: the tails of the previous days, nearest first.
-    preceding = F.slice(F.concat(*prev), 1, RANGE_PRECEDING)
-    window_sales = F.concat(F.array(F.col("sale_price")), F.transform(preceding, lambda r: r["sale_price"]))
-    range_4wk = r2(F.array_max(window_sales) - F.array_min(window_sales))
-    return days.select(
-        "*",
-        *_changes(last_prev["sale_price"], last_prev["rating"], last_prev["review_count"], range_4wk),
-    )
+
+def tie_key() -> Column:
+    """The tie order of rows with equal product, date and price as one value: the
+    first row has the smallest. Each column follows a flag that puts NULLs last."""
+    parts = [(-F.unix_micros("scraped_at")).alias("scraped_key"), inverted_text(F.col("source_file")).alias("file_key")]
+    parts += [F.col(c) for c in TIE_ASC if c != "product_id"]
+    flagged = [x for i, c in enumerate(parts) for x in (c.isNull().alias(f"_{i}"), c)]
+    return F.struct(*flagged, F.col("source_file"), F.col("snapshot_date"))
+
+
+def price_groups(stg: DataFrame) -> DataFrame:
+    """The staging rows of each product, day and price as one row: the first and the
+    last of them, and how many there are."""
+    keyed = _with_day(stg).select("product_id", "_day", "sale_price", tie_key().alias("_first"))
+    return merge_groups(keyed.withColumns({"_last": F.col("_first"), "_n": F.lit(1).cast("bigint")}))
+
+
+def merge_groups(groups: DataFrame, *keys: str) -> DataFrame:
+    """Price groups of separate rows as those of all rows together."""
+    return groups.groupBy("product_id", "_day", "sale_price", *keys).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"))
+
+
+def in_turn(groups: DataFrame) -> DataFrame:
+    """What later rows need to know of each price group: its price, its size, and the
+    rating and reviews of its last row."""
+    return groups.withColumns({"_rating": F.col("_last.rating"), "_reviews": F.col("_last.review_count")}).drop("_last")
+
+
+def group_order() -> list[Column]:
+    return [F.col("_day"), F.col("sale_price").desc_nulls_last()]
+
+
+def history_of_groups(groups: DataFrame) -> DataFrame:
+    """The fact rows of price groups (see `in_turn`). Groups whose `_first` is NULL only
+    precede others and give no row."""
+    w = Window.partitionBy("product_id").orderBy(*group_order())
+    before = [F.lag(F.struct("sale_price", "_n", "_rating", "_reviews"), i).over(w) for i in range(1, RANGE_PRECEDING + 1)]
+    placed = groups.select("*", *[b.alias(f"_before{i}") for i, b in enumerate(before)], F.lag("_day").over(w).alias("_day_before"))
+    firsts = placed.where(~F.col("_day").eqNullSafe(F.col("_day_before")) & F.col("_first").isNotNull())
+    # Each group before counts while those nearer have fewer rows than the range spans.
+    prices, nearer = [F.col("sale_price")], F.lit(0)
+    for i in range(RANGE_PRECEDING):
+        prices.append(F.when(nearer < RANGE_PRECEDING, F.col(f"_before{i}.sale_price")))
+        nearer = nearer + F.col(f"_before{i}._n")
+    kept = ["source_file", "snapshot_date", *[c for c in TIE_ASC if c != "product_id"]]
+    rows = firsts.select("product_id", "_day", "sale_price", *[f"_first.{c}" for c in kept], "_before0", F.array(*prices).alias("_prices"))
+    previous = F.col("_before0")
+    changes = _changes(previous["sale_price"], previous["_rating"], previous["_reviews"], r2(F.array_max("_prices") - F.array_min("_prices")))
+    return _finish(rows.select("*", *changes))
 
 
 def _history_deduped_first(stg: DataFrame) -> DataFrame:
@@ -158,8 +178,7 @@ def _history_deduped_first(stg: DataFrame) -> DataFrame:
 
 def build_price_history(stg: DataFrame, dedupe_first: bool = False) -> DataFrame:
     """The 20-column fact table from staging rows; see the module notes."""
-    body = _history_deduped_first(stg) if dedupe_first else _history_all_rows(stg)
-    return _finish(body)
+    return _finish(_history_deduped_first(stg)) if dedupe_first else history_of_groups(in_turn(price_groups(stg)))
 
 
 def write_price_history(fact: DataFrame, path: str) -> None:

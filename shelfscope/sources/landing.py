@@ -10,12 +10,16 @@ rows themselves are never shuffled.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.materialize import materialize
 from shelfscope.schemas import RAW_CATALOG_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from shelfscope.sources.archives import filesystem_for
 from shelfscope.sources.conform import append_raw, skip_loaded_files
 from shelfscope.sources.tables import read_if_exists
 from shelfscope.sources.csv_files import parse_catalog_files, read_headers
@@ -36,21 +40,20 @@ def landing_entries(files: DataFrame) -> DataFrame:
 
 
 def _empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Zero-length files of a folder, which file scans skip, from the folder
-    listing (metadata only), as landing entries with empty content."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(landing_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    rows = []
-    if fs.exists(path):
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if st.isFile() and st.getLen() == 0 and not name.startswith(("_", ".")):
-                rows.append((st.getPath().toString(), name, 0, st.getModificationTime()))
-    schema = "path string, file_name string, length bigint, modified_ms bigint"
-    return spark.createDataFrame(rows, schema).select(
-        "path", "file_name", "length", F.timestamp_millis("modified_ms").alias("modified"), F.lit("").alias("content")
-    )
+    """Zero-length files of a folder, which file scans skip, as landing entries with empty
+    content. A task lists the folder; only these files' names leave it."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            filesystem, base = filesystem_for(landing_dir)
+            listed = filesystem.get_file_info(FileSelector(base, allow_not_found=True))
+            empty = [f for f in listed if f.type == FileType.File and f.size == 0 and not f.base_name.startswith(("_", "."))]
+            yield pa.RecordBatch.from_pydict({"name": pa.array([f.base_name for f in empty], pa.string()),
+                                              "modified": pa.array([f.mtime_ns // 1000 for f in empty], pa.int64())})
+
+    found = spark.range(1, numPartitions=1).mapInArrow(find, "name string, modified bigint")
+    return found.select(
+        F.concat(F.lit(landing_dir.rstrip("/") + "/"), "name").alias("path"), F.col("name").alias("file_name"), F.lit(0).cast("bigint").alias("length"),
+        F.timestamp_micros("modified").alias("modified"), F.lit("").alias("content"))
 
 
 def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -121,6 +124,39 @@ def load_snapshot_files(landing: DataFrame, raw_path: str, loaded_at: str | None
     return report.where((F.col("_g") == 0) | (F.col("_g") == 3)).select("source_file", "status", "rows_loaded")
 
 
+def reload_reissued_files(landing: DataFrame, raw: DataFrame, target: str, loaded_at: str | None = None) -> DataFrame:
+    """Write the raw table to `target` (not its own path) with every file's rows as its
+    landing CSV has them now, and report (source_file, file_rows, rows_before, rows_after, replaced).
+
+    The load job never reads a file name twice, so a file that was reissued, loaded in part or
+    loaded twice stays wrong. Here the rows of both sides are counted per file and text of all
+    catalog columns, whatever their order; where any count differs, the CSV's rows
+    replace all rows of that name. A CSV without rows replaces nothing.
+    """
+    loaded_at = loaded_at or utc_now_iso()
+    files = csv_files(landing).select("file_name", "content")
+    before = raw.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_before"))
+    known = materialize(files.select("file_name").join(before, "file_name"), "loaded-files")
+    issued = materialize(snapshot_rows_from_files(files.join(known, "file_name", "left_semi"), loaded_at), "issued-rows")
+
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(F.col("_source_file").alias("file_name"), *RAW_CATALOG_COLUMNS, F.lit(sign).alias("n"))
+
+    loaded = counted(raw, -1).join(known, "file_name", "left_semi")
+    balance = counted(issued, 1).unionByName(loaded).groupBy("file_name", *RAW_CATALOG_COLUMNS).agg(F.sum("n").alias("n"))
+    differing = balance.where("n != 0").select("file_name").distinct().withColumn("differs", F.lit(True))
+    sizes = issued.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("file_rows"))
+    compared = known.join(sizes, "file_name", "left").join(differing, "file_name", "left")
+    replaced = F.col("file_rows").isNotNull() & F.col("differs").isNotNull()
+    report = materialize(compared.select(
+        F.col("file_name").alias("source_file"), F.coalesce("file_rows", F.lit(0)).alias("file_rows"), "rows_before",
+        F.when(replaced, F.col("file_rows")).otherwise(F.col("rows_before")).alias("rows_after"), replaced.alias("replaced")), "reload-report")
+    names = report.where("replaced").select(F.col("source_file").alias("_source_file"))
+    corrected = raw.join(names, "_source_file", "left_anti").unionByName(issued.join(names, "_source_file", "left_semi"))
+    corrected.select(*RAW_COLUMNS).write.mode("overwrite").parquet(target)
+    return report
+
+
 def header_drift_report(landing: DataFrame, expected: list[str] = RAW_CATALOG_COLUMNS) -> DataFrame:
     """Per landing CSV: header size, expected columns missing (in list order),
     extra columns (in header order), whether the expected ones present are out

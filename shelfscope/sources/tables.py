@@ -33,3 +33,20 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 def raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table `snapshot_rows` of a table folder."""
     return read_table(spark, folder, "snapshot_rows").select(*RAW_COLUMNS)
+
+
+def _in_file_system(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    place, files = _in_file_system(spark, path)
+    files.mkdirs(place)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to the end."""
+    place, files = _in_file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(place)

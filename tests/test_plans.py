@@ -20,11 +20,11 @@ def test_staging_has_no_shuffle_and_pushes_identity_filter(spark):
     assert "IsNotNull(name)" in text and "IsNotNull(sku)" in text
 
 
-
-def test_fact_limits_groups_before_shuffle(spark):
+def test_fact_parses_the_raw_table_once_and_reduces_it_before_the_shuffle(spark):
     stg = build_staging(raw_snapshots(spark, table_folder("sf0.001")))
     text = plan_text(build_price_history(stg))
-    assert "WindowGroupLimit" in text and "Partial" in text
+    assert text.count("FileScan") == 1
+    assert text.index("partial_min") > text.rindex("Exchange hashpartitioning")
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
 
 

@@ -1,14 +1,16 @@
 """Streaming and incremental jobs: restarts, batch splits and late rows."""
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.plans.dimensions import build_product_dimension
 from shelfscope.plans.history import build_price_history
 from shelfscope.plans.staging import build_staging
-from shelfscope.schemas import FACT_COLUMNS, PRODUCT_DIM_COLUMNS
+from shelfscope.schemas import FACT_COLUMNS, PRODUCT_DIM_COLUMNS, RAW_COLUMNS
 from shelfscope.sources.tables import raw_snapshots
 from shelfscope import jobs
 from shelfscope.streaming import incremental, streams
@@ -110,33 +112,63 @@ def test_broken_off_batch_is_applied_again_with_the_same_loads(spark, scratch):
     assert {r[0] for r in incremental.batch_rows(loads("a", "b", "c", "d"), progress, 0).collect()} == {"b", "c"}
 
 
-def test_batch_writes_only_its_products_and_shows_once_applied(spark, scratch):
+def test_batch_rewrites_only_the_periods_it_changes_and_shows_once_applied(spark, scratch):
     raw = raw_snapshots(spark, table_folder("sf0.001"))
-    first, late = (r[0] for r in raw.select("_loaded_at").distinct().orderBy("_loaded_at").limit(2).collect())
-    old = raw.where(F.col("_loaded_at") == first)
+    times = [r[0] for r in raw.select("_loaded_at").distinct().orderBy("_loaded_at").collect()]
+    old = raw.where(F.col("_loaded_at") < times[-1])
     product = build_staging(old).where("product_id != 'unknown'").orderBy("product_id").first()["product_id"]
-    # Made up for the test: a second load that has one product only, under another name and a year later.
-    again = old.where(F.trim("sku") == product).withColumn("_loaded_at", F.lit(late)).withColumn("name", F.lit("Renamed"))
+    # Made up for the test: a last load that has one product only, renamed, a year later.
+    again = old.where(F.trim("sku") == product).limit(3).withColumn("_loaded_at", F.lit(times[-1])).withColumn("name", F.lit("Renamed"))
     both = old.unionByName(again.withColumn("scrapedDate", F.lit("2031-01-01T00:00:00Z")))
     dimension = [os.path.join(scratch, n) for n in ("state", "dim-progress")]
     history = [os.path.join(scratch, n) for n in ("store", "fact", "fact-progress")]
-    names = normalized(spark_rows(incremental.upsert_product_dimension(old, *dimension)))
-    facts = normalized(spark_rows(incremental.incremental_price_history(old, *history)))
+
+    def shown():
+        fact = incremental.read_parts(spark, history[1], incremental.places_in_use(spark, history[0], history[2]))
+        state = incremental.read_parts(spark, f"{dimension[0]}/rows", incremental.places_in_use(spark, *dimension))
+        return normalized(spark_rows(fact.select(*FACT_COLUMNS))), normalized(spark_rows(state.select(*PRODUCT_DIM_COLUMNS)))
+
+    incremental.upsert_product_dimension(old, *dimension, loads_per_batch=100)
+    incremental.incremental_price_history(old, *history, loads_per_batch=100)
+    before, places = shown(), incremental.places_in_use(spark, history[0], history[2])
 
     # Merged, but broken off before the batch is marked as applied.
     assert incremental.plan_batches(both, dimension[1], 1) == incremental.plan_batches(both, history[2], 1) == [1]
     incremental.merge_dimension_batch(incremental.batch_rows(both, dimension[1], 1), 1, *dimension)
-    incremental.merge_history_batch(incremental.batch_rows(both, history[2], 1), 1, *history[:2])
-    for table in (dimension[0], history[1]):
-        assert {r[0] for r in spark.read.parquet(f"{table}/batch_id=1").select("product_id").collect()} == {product}
-    seen = incremental.newest_versions(spark, *dimension).select(*PRODUCT_DIM_COLUMNS)
-    assert normalized(spark_rows(seen)) == names
-    assert normalized(spark_rows(incremental.newest_versions(spark, *history[1:]).select(*FACT_COLUMNS))) == facts
+    incremental.merge_history_batch(incremental.batch_rows(both, history[2], 1), 1, *history)
+    assert shown() == before
 
     renamed = incremental.upsert_product_dimension(both, *dimension)
-    assert normalized(spark_rows(renamed)) == normalized(spark_rows(build_product_dimension(build_staging(both)))) != names
+    assert normalized(spark_rows(renamed)) == normalized(spark_rows(build_product_dimension(build_staging(both)))) != before[1]
     grown = incremental.incremental_price_history(both, *history)
-    assert normalized(spark_rows(grown)) == normalized(spark_rows(build_price_history(build_staging(both)))) != facts
+    assert normalized(spark_rows(grown)) == normalized(spark_rows(build_price_history(build_staging(both)))) != before[0]
+    now = incremental.places_in_use(spark, history[0], history[2])
+    assert {p for p in now if now[p] != places.get(p)} == {max(now)} and max(now) not in places
+
+
+def test_late_rows_change_what_later_periods_take_over(spark, scratch):
+    # Made-up catalog rows: one product, with days in several periods, that arrive out of order.
+    days = ["2025-01-01", "2025-06-01", "2025-03-10", "2024-11-05", "2025-01-01", None]
+    rows = [("B000000001", "Lamp", f"{10 + i * 7 % 5}.99", f"4.{i}", str(100 + i), d and f"{d}T00:00:00Z", "a.csv", f"2025-10-{i + 10}T00:00:00+00:00") for i, d in enumerate(days)]
+    named = spark.createDataFrame(rows, "sku string, name string, salePrice string, rating string, reviewCount string, scrapedDate string, _source_file string, _loaded_at string")
+    raw = named.select(*[F.col(c) if c in named.columns else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS])
+    paths = [os.path.join(scratch, p) for p in ("store", "fact", "progress")]
+    for n in range(1, len(days) + 1):
+        part = raw.where(F.col("_loaded_at") < f"2025-10-{n + 10}")
+        fact = incremental.incremental_price_history(part, *paths)
+        assert normalized(spark_rows(fact)) == normalized(spark_rows(build_price_history(build_staging(part))))
+
+
+def test_tables_stay_small_over_many_batches(spark, scratch):
+    raw = raw_snapshots(spark, table_folder("sf0.001"))
+    some = raw.where("salePrice IS NOT NULL").limit(60).persist()
+    # Made up for the test: the same products arrive in every load.
+    loads = reduce(DataFrame.unionByName, [some.withColumn("_loaded_at", F.lit(f"2026-01-{i:02}T00:00:00+00:00")) for i in range(1, 11)])
+    dimension = incremental.upsert_product_dimension(loads, os.path.join(scratch, "state"), os.path.join(scratch, "progress"))
+    assert spark.read.parquet(os.path.join(scratch, "state", "rows")).count() <= 2 * dimension.count()
+    fact = incremental.incremental_price_history(loads, *[os.path.join(scratch, p) for p in ("store", "fact", "fact-progress")], loads_per_batch=5, period_days=400)
+    assert spark.read.parquet(os.path.join(scratch, "fact")).count() <= 2 * fact.count()
+    assert normalized(spark_rows(fact)) == normalized(spark_rows(build_price_history(build_staging(loads))))
 
 
 def test_incremental_jobs_take_an_empty_table_and_loads_without_a_time(spark, scratch):
