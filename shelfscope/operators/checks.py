@@ -1,13 +1,7 @@
-"""Generic data tests: uniqueness, presence and accepted ranges.
-
-Each returns the failing rows (or values) as a DataFrame, so a test can be
-inspected, counted, or written out; nothing is collected to the driver.
-"""
+"""Parts of data tests: values that occur more than once, and values out of range."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +20,6 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def check_not_null(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
-    """Rows where any of `cols` is NULL."""
-    names = [cols] if isinstance(cols, str) else list(cols)
-    cond = F.lit(False)
-    for c in names:
-        cond = cond | F.col(c).isNull()
-    return df.where(cond)
-
-
 def out_of_range(col: str, lo: float | None = None, hi: float | None = None) -> Column:
     """True when a non-null value lies outside the inclusive bounds; NULL passes."""
     c = F.col(col)
@@ -44,18 +29,3 @@ def out_of_range(col: str, lo: float | None = None, hi: float | None = None) ->
     if hi is not None:
         cond = cond | (c > hi)
     return F.coalesce(cond, F.lit(False))
-
-
-def check_accepted_range(df: DataFrame, col: str, lo: float | None = None, hi: float | None = None) -> DataFrame:
-    """Rows whose `col` lies outside [lo, hi]; either bound may be omitted."""
-    return df.where(out_of_range(col, lo, hi))
-
-
-def count_duplicate_values(df: DataFrame, col: str) -> DataFrame:
-    """One row: the number of distinct non-null values occurring more than once."""
-    return check_unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
-
-
-def count_nulls(df: DataFrame, col: str) -> DataFrame:
-    """One row: the number of rows where `col` is NULL."""
-    return df.agg(F.count_if(F.col(col).isNull()).alias("failures"))

@@ -63,7 +63,8 @@ def category_from_name(dim: DataFrame, alpha: float = SMOOTHING) -> DataFrame:
     target = prods.where(~F.col("_lab") | F.col("held_out")).select("product_id", "held_out", "product_name", "brand_name")
 
     train_tokens = _tokens(train).join(train.select("product_id", "category"), "product_id")
-    token_counts = train_tokens.groupBy("token", "category").agg(F.count(F.lit(1)).alias("n_tc"))
+    # Written before the joins, so that Spark can split a word that very many titles have.
+    token_counts = materialize(train_tokens.groupBy("token", "category").agg(F.count(F.lit(1)).alias("n_tc")), "token-counts")
     vocab = token_counts.select("token").distinct()
     cat_stats = (
         train.groupBy("category").agg(F.count(F.lit(1)).alias("docs"))

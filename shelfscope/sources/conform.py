@@ -1,45 +1,11 @@
-"""Conforming parsed catalog rows to the raw table's shape.
-
-These are the column-level steps of the load, usable on any DataFrame of
-catalog rows (for instance one read with Spark's own CSV reader from a folder
-of files sharing one header): keep the allow-listed columns, turn null tokens
-into NULLs, store everything as text, and add lineage.
-"""
+"""Which files the load still has to read, and the append to the raw table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.schemas import RAW_CATALOG_COLUMNS, RAW_COLUMNS
-from shelfscope.sources.csv_files import NULL_TOKENS
-
-
-def keep_columns(df: DataFrame, allow: Sequence[str] = RAW_CATALOG_COLUMNS) -> DataFrame:
-    """The allow-listed columns in list order, matched by exact name; absent
-    ones become NULL text so every file yields the same schema."""
-    present = set(df.columns)
-    return df.select(*[F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c) for c in allow])
-
-
-def stringify_columns(df: DataFrame) -> DataFrame:
-    """Every column as text."""
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-
-
-def normalize_nulls(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS, columns: Sequence[str] | None = None) -> DataFrame:
-    """Whole-cell null tokens (exact, case-sensitive) become NULL."""
-    cols = set(columns or df.columns)
-    toks = list(tokens)
-    return df.select(*[F.when(~F.col(f"`{c}`").isin(toks), F.col(f"`{c}`")).alias(c) if c in cols else F.col(f"`{c}`") for c in df.columns])
-
-
-def add_lineage(df: DataFrame, source_file, loaded_at: str) -> DataFrame:
-    """Add `_source_file` (a column or a name) and `_loaded_at` (one time per run)."""
-    src = F.lit(source_file) if isinstance(source_file, str) else source_file
-    return df.withColumn("_source_file", src).withColumn("_loaded_at", F.lit(loaded_at))
+from shelfscope.schemas import RAW_COLUMNS
 
 
 def skip_loaded_files(files: DataFrame, raw: DataFrame) -> DataFrame:

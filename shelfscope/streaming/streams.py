@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.metrics import r2
@@ -33,7 +33,6 @@ from shelfscope.sources.tables import read_if_exists
 from shelfscope.schemas import RAW_CATALOG_COLUMNS, RAW_SCHEMA
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-LOADED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -55,6 +54,14 @@ def raw_file_stream(spark: SparkSession, source_dir: str, file_glob: str | None
     return reader.parquet(source_dir)
 
 
+def utc_iso(time: Column) -> Column:
+    """A time as ISO-8601 text in UTC, whatever the session's time zone is."""
+    micros = F.unix_micros(time)
+    second = F.floor(micros / 1_000_000)
+    parts = [F.floor(second / 3600) % 24, F.floor(second / 60) % 60, second % 60, F.pmod(micros, F.lit(1_000_000))]
+    return F.format_string("%sT%02d:%02d:%02d.%06d+00:00", F.date_from_unix_date(F.floor(second / 86_400).cast("int")).cast("string"), *parts)
+
+
 def ingest_arriving_files(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Append the rows of every newly arrived landing CSV to the raw target.
@@ -70,7 +77,7 @@ def ingest_arriving_files(spark: SparkSession, landing_dir: str, target: str, ch
     rows = parse_catalog_files(files).select(
         *RAW_CATALOG_COLUMNS,
         F.col("file_name").alias("_source_file"),
-        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), LOADED_AT_FORMAT).alias("_loaded_at"),
+        utc_iso(F.current_timestamp()).alias("_loaded_at"),
     )
     _run(rows.writeStream.format("parquet").outputMode("append"), checkpoint, target)
     return spark.read.parquet(target)
@@ -87,10 +94,12 @@ def stream_clean_snapshots(spark: SparkSession, source_dir: str, target: str, ch
 def _daily_entries(raw: DataFrame) -> DataFrame:
     stg = build_staging(raw).where(F.col("snapshot_date").isNotNull())
     price = F.when(F.col("sale_price") > 0, F.col("sale_price"))
+    exact = price.try_cast("decimal(28,6)")  # larger prices are added as doubles
     return stg.groupBy("category", "snapshot_date", "product_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(price).alias("priced"),
-        F.sum(price.cast("decimal(38,6)")).alias("price_sum"),
+        F.sum(exact).alias("price_sum"),
+        F.sum(F.when(exact.isNull(), price)).alias("large_sum"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
     )
@@ -119,7 +128,7 @@ def latest_entries(spark: SparkSession, log_dir: str) -> DataFrame:
     newest = updates.agg(F.max("batch_id")).first()[0]
     if newest is None and last:
         return spark.read.parquet(last["path"])
-    entries = updates.select(*keys, "batch_id", F.struct("rows", "priced", "price_sum", "min_price", "max_price").alias("e"))
+    entries = updates.select(*keys, "batch_id", F.struct("rows", "priced", "price_sum", "large_sum", "min_price", "max_price").alias("e"))
     if last:
         entries = entries.unionByName(spark.read.parquet(last["path"]).withColumn("batch_id", F.lit(last["upto"])))
     latest = entries.groupBy(*keys).agg(F.max_by("e", "batch_id").alias("e"))
@@ -136,12 +145,12 @@ def daily_category_prices(latest: DataFrame) -> DataFrame:
     agg = latest.groupBy("category", "snapshot_date").agg(
         F.sum("e.rows").cast("bigint").alias("staged_rows"),
         F.count(F.lit(1)).alias("products"),
-        F.sum("e.price_sum").alias("_sum"),
+        (F.coalesce(F.sum("e.price_sum").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("e.large_sum"), F.lit(0.0))).alias("_sum"),
         F.sum("e.priced").alias("_n"),
         F.min("e.min_price").alias("_min"),
         F.max("e.max_price").alias("_max"),
     )
-    mean = F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double"))
+    mean = F.try_divide(F.col("_sum"), F.col("_n").cast("double"))
     return agg.select(
         "category", "snapshot_date", "staged_rows", "products",
         r2(mean).alias("avg_price"), r2("_min").alias("min_price"), r2("_max").alias("max_price"),

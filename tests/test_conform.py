@@ -1,17 +1,6 @@
-"""Column-level load steps on a small frame with missing, extra and token cells."""
+"""Files that are already in the raw table are not loaded again."""
 
-from shelfscope.schemas import RAW_CATALOG_COLUMNS, RAW_COLUMNS
-from shelfscope.sources.conform import add_lineage, keep_columns, normalize_nulls, skip_loaded_files, stringify_columns
-
-
-# Made-up catalog rows for the tests.
-def test_conform_chain(spark):
-    df = spark.createDataFrame([("00123", 5, "NA", "x"), ("B1", 7, "nan", "y")], "sku string, reviewCount int, brandName string, extra string")
-    out = add_lineage(normalize_nulls(stringify_columns(keep_columns(df))), "f.csv", "2025-01-01T00:00:00.000001+00:00")
-    assert out.columns == RAW_COLUMNS
-    rows = sorted(out.collect())
-    assert rows[0]["sku"] == "00123" and rows[0]["reviewCount"] == "5" and rows[0]["brandName"] is None
-    assert rows[1]["brandName"] is None and rows[1]["url"] is None and rows[1]["_source_file"] == "f.csv"
+from shelfscope.sources.conform import skip_loaded_files
 
 
 def test_skip_loaded_files(spark):

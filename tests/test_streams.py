@@ -1,5 +1,6 @@
 """Streaming and incremental jobs: restarts, batch splits and late rows."""
 
+import datetime as dt
 import os
 from functools import reduce
 
@@ -89,6 +90,32 @@ def test_ingest_files_exactly_once(spark, scratch):
     assert out.select("_loaded_at").distinct().count() == 2
 
 
+def test_load_times_are_utc_in_any_session(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    os.makedirs(land)
+    with open(os.path.join(land, "one.csv"), "w") as f:  # made up for the test
+        f.write("sku,name\nA,x\n")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        before = dt.datetime.now(dt.timezone.utc)
+        loaded = streams.ingest_arriving_files(spark, land, os.path.join(scratch, "raw"), os.path.join(scratch, "ckpt")).first()["_loaded_at"]
+        known = spark.range(1).select(streams.utc_iso(F.timestamp_micros(F.lit(1_743_301_805_000_007)))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert loaded.endswith("+00:00") and before <= dt.datetime.fromisoformat(loaded) <= dt.datetime.now(dt.timezone.utc)
+    assert known == "2025-03-30T02:30:05.000007+00:00"  # an hour that Berlin's clocks skip
+
+
+def test_very_large_price_counts_in_the_daily_prices(spark, scratch):
+    raw = raw_snapshots(spark, table_folder("sf0.001")).where("salePrice = '24.99' OR salePrice LIKE '$%'").limit(2)
+    # Made up for the test: one price has 36 digits.
+    rows = raw.withColumns({"salePrice": F.when(F.monotonically_increasing_id() % 2 == 0, "9" * 36).otherwise("1"), "scrapedDate": F.lit("2025-01-01T00:00:00Z"),
+                            "nodeName": F.lit("Lamps"), "sku": F.lit("B1"), "name": F.lit("x")}).coalesce(1)
+    rows.write.parquet(os.path.join(scratch, "raw"))
+    found = streams.stream_daily_category_prices(spark, os.path.join(scratch, "raw"), os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")).collect()
+    assert [(r.staged_rows, r.min_price, r.max_price, r.avg_price) for r in found] == [(2, 1.0, 1e36, 5e35)]
+
+
 @pytest.mark.parametrize("loads_per_batch", [1, 3])
 def test_incremental_applies_older_and_newer_loads_that_arrive_later(spark, scratch, loads_per_batch):
     raw = raw_snapshots(spark, table_folder("sf0.001"))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from shelfscope.operators.checks import check_accepted_range, check_not_null, check_unique
+from shelfscope.operators.checks import check_unique, out_of_range
 from shelfscope.plans.market import launch_readiness, supply_gaps
 
 # Made-up catalog rows for the tests.
@@ -27,6 +27,5 @@ def test_supply_gap_threshold(spark):
 def test_generic_checks(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "v string")
     assert [tuple(r) for r in check_unique(df, "v").collect()] == [("a", 2)]
-    assert check_not_null(df, "v").count() == 2
     ratings = spark.createDataFrame([(0.0,), (5.0,), (5.1,), (None,)], "rating double")
-    assert check_accepted_range(ratings, "rating", 0, 5).count() == 1
+    assert ratings.where(out_of_range("rating", 0, 5)).count() == 1
