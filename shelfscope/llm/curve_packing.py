@@ -36,6 +36,7 @@ from shelfscope.operators.ranking import running_total
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"\s{1000}")  # looking ahead in it takes the faster encoder too many steps
 BUCKETS, DIMENSIONS, DIMENSION_BITS = 4096, 3, 10
 PIECES = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -57,7 +58,8 @@ class Encoder:
 
     Merging is remembered per stretch of text between single spaces, where the
     split pattern always starts anew. Texts with longer white space are encoded whole,
-    and those that contain a special token's name by the tokenizers library itself.
+    and those that contain a special token's name or very long white space by the
+    tokenizers library itself.
     """
 
     def __init__(self, vocabulary: Vocabulary, remembered: int = 1_000_000):
@@ -74,9 +76,10 @@ class Encoder:
         return np.array(self._encoding.encode_ordinary(text), dtype=self.dtype).tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if self._special.search(text):
+        spaced = re.search(r"\s\s", text)
+        if self._special.search(text) or spaced and _LONG_SPACE.search(text, spaced.start()):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
-        if re.search(r"\s\s", text):
+        if spaced:
             return self._pack(text)
         memory = self._memory
         if len(memory) > self._remembered:

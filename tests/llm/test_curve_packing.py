@@ -28,6 +28,11 @@ def test_ids_equal_the_tokenizers_library(text):
     assert np.frombuffer(ENCODER(text), ENCODER.dtype).tolist() == plain_ids(text)
 
 
+def test_very_long_texts_of_one_character_are_encoded():
+    for text in (" " * 5_000_000, "a" + "\n" * 5_000_000, "x " + "\t " * 300_000 + "y", "ab" * 500_000):
+        assert np.frombuffer(ENCODER(text), ENCODER.dtype).tolist() == plain_ids(text)
+
+
 def test_curve_visits_neighbours():
     cells = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     place = hilbert_place(cells, 3)
