@@ -59,3 +59,43 @@ def test_odd_rows(spark):
     found = remove_repeated_passages(docs).collect()
     assert len(found) == 7 and sum(r.text is None for r in found) == 1 and sum(r.text == "a" for r in found) == 2
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def without_repeats(rows, passage_words):
+    """Every line goes that lies in a long enough stretch which also stands earlier, found by looking at all stretches."""
+    texts = sorted(rows)
+    first, kept = {}, {}
+    for doc, text in texts:
+        lines = text.split("\n")
+        total = [0]
+        for x in lines:
+            total.append(total[-1] + len(x.split()))
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                # Only stretches that begin or end as late or early as they can.
+                if total[b] - total[a] >= passage_words and (total[b - 1] - total[a] < passage_words and lines[a].split() or total[b] - total[a + 1] < passage_words and lines[b - 1].split()):
+                    place = first.setdefault("\n".join(lines[a:b]), (doc, a))
+                    if place != (doc, a) and not (place[0] == doc and a < place[1] + b - a):
+                        gone |= {*range(a, b)}
+        kept[doc] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    return kept
+
+
+def test_equals_a_look_at_all_stretches(spark):
+    rng = random.Random(11)
+    stock = [line(rng, n) for n in (1, 1, 2, 3, 5, 8, 13)] + [""]
+    passages = [[rng.choice(stock) for _ in range(rng.randint(2, 9))] for _ in range(12)]
+    rows = []
+    for i in range(150):
+        lines = [x for _ in range(rng.randint(1, 4)) for x in (rng.choice(passages) if rng.random() < 0.6 else [line(rng, rng.randint(1, 9)), rng.choice(stock)])]
+        rows.append((i, "\n".join(lines)))
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), passage_words=12).collect()
+    assert {r.doc_id: r.text for r in found} == without_repeats(rows, 12)
+
+
+def test_untouched_texts_are_not_shuffled(spark):
+    rng = random.Random(12)
+    rows = [(i, "\n".join(line(rng, 12) for _ in range(9))) for i in range(30)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == rows and found.agg({"removed_lines": "sum"}).first()[0] == 0
