@@ -2,18 +2,20 @@
 
 Seeds are three words of a benchmark item in a row, or with one word left out before
 the third. A document is read in the same two ways, so a seed survives replaced,
-dropped and added words: a copy with every third word replaced still holds some. All
-seeds of an item count. Where a document holds one, the stretch around it is aligned with
-the item by Smith-Waterman over words, unless they share too few words. The score is
-the alignment's share of what a full copy would reach. Not found is a copy with a
+dropped and added words: a copy with every third word replaced still holds some. Where a
+document holds one, the stretch around it is aligned with the item by Smith-Waterman over
+words, unless they share too few words. The score is the alignment's share of what a full
+copy would reach. Rare seeds come first: all documents are counted, and where the rarer half
+of an item's seeds leads to a copy, the commoner half is not followed. Elsewhere it is, so
+a copy whose edits hit the rare ones is found too. Not found is a copy with a
 word added after nearly every word, which leaves no seed.
 
-Documents are scanned where they lie; only the matches move. The benchmark reaches the tasks in blocks of about `block_chars`
+Documents are scanned where they lie, once to count and once to match; only the matches move. The benchmark reaches the tasks in blocks of about `block_chars`
 characters, one scan for each, so its size does not bound what can be checked.
 
 Defined results: words are runs of letters, digits and underscores in lower case; NULL
 or empty texts and items match nothing; an item of fewer than three words is its
-own seed; repeated rows give repeated matches; a document can match several
+own seed and must stand there whole; repeated rows give repeated matches; a document can match several
 items, and one match a (row, item) is returned, the best (of equals the first).
 """
 
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,50 +99,85 @@ def _stretches(hits: list[tuple[int, int]], length: int, n_words: int) -> Iterat
     yield current
 
 
-def item_seeds(block: ItemBlock) -> tuple[np.ndarray, list[list[tuple[int, int, int]]]]:
-    """All seeds, and for each the items that hold it with its first and last place there."""
-    owners: dict[int, list] = defaultdict(list)
-    for i, words in enumerate(block.items):
-        places: dict[int, tuple[int, int]] = {}
-        for code, at in zip(*(x.tolist() for x in seed_codes(words))):
-            first, last = places.get(code, (at, at))
-            places[code] = min(first, at), max(last, at)
-        for code, (first, last) in places.items():
-            owners[code].append((i, first, last))
-    seeds = np.array(sorted(owners), dtype=np.int64)
-    return seeds, [owners[c] for c in seeds.tolist()]
-
-
-def _matcher(block: ItemBlock, min_score: float):
+class Seeds:
+    """All seeds of a block's items, and the items that hold each with its first and last place there."""
+
+    def __init__(self, block: ItemBlock):
+        owners: dict[int, list] = defaultdict(list)
+        self.of_item: list[list[int]] = []
+        for i, words in enumerate(block.items):
+            places: dict[int, tuple[int, int]] = {}
+            for code, at in zip(*(x.tolist() for x in seed_codes(words))):
+                first, last = places.get(code, (at, at))
+                places[code] = min(first, at), max(last, at)
+            for code, (first, last) in places.items():
+                owners[code].append((i, first, last))
+            self.of_item.append([*places])
+        self.codes = np.array(sorted(owners), dtype=np.int64)
+        self.owners = [owners[c] for c in self.codes.tolist()]
+
+    def held(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of a text's words at which seeds start, and which seeds."""
+        codes, starts = seed_codes(ids)
+        if not len(self.codes) or not len(codes):
+            return codes[:0], codes[:0]
+        place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        found = np.flatnonzero(self.codes[place] == codes)
+        return starts[found], place[found]
+
+    def rarer_half(self, counts: np.ndarray) -> list[set[int]]:
+        """Per item the seeds that occur least in all documents, among those that occur at all."""
+        known = [[s for s in np.searchsorted(self.codes, codes).tolist() if counts[s]] for codes in self.of_item]
+        return [set(sorted(k, key=lambda s: (counts[s], s))[:(len(k) + 1) // 2]) for k in known]
+
+
+def count_seeds(docs: DataFrame, text: str, block: ItemBlock, seeds: Seeds) -> np.ndarray:
+    """How often each seed of a block occurs in all documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(seeds.codes), dtype=np.int64)
+        for batch in batches:
+            for t in batch.column(0).to_pylist():
+                np.add.at(totals, seeds.held(block.number(t))[1], 1)
+        held = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_pydict({"seed": held, "n": totals[held]})
+
+    counts = np.zeros(len(seeds.codes), dtype=np.int64)
+    for seed, n in docs.select(text).mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n")).collect():
+        counts[seed] = n
+    return counts
+
+
+def _matcher(block: ItemBlock, seeds: Seeds, rare: list[set[int]], min_score: float):
     """Gives the function that finds a text's matches."""
-    seeds, owners = item_seeds(block)
+    def best_copy(item: int, places: list[tuple[int, int]], ids: np.ndarray) -> tuple[int, int, int]:
+        """Score, first and last word of the item's best copy around the given places; (0, 0, 0) if none is good enough."""
+        words = block.items[item]
+        needed, best = MATCH * len(words) * (min_score if len(words) >= SEED_WORDS else 1), (0, 0, 0)
+        for a, b in _stretches(places, len(words), len(ids)) if places else ():
+            window = ids[a:b]
+            # No alignment can score more than the words both sides have.
+            there = Counter(window.tolist())
+            shared = sum([min(n, there.get(w, 0)) for w, n in block.counts[item].items()])
+            if MATCH * shared >= max(needed, best[0] + 1):
+                score, end = align(words, window)
+                if score >= needed and score > best[0]:
+                    best = (score, max(a, a + end - len(words)), a + end - 1)
+        return best
 
     def match(text: str | None) -> Iterator[tuple]:
         ids = block.number(text)
-        codes, starts = seed_codes(ids)
-        hits: dict[int, list] = defaultdict(list)
-        if len(seeds) and len(codes):
-            place = np.minimum(np.searchsorted(seeds, codes), len(seeds) - 1)
-            held = np.flatnonzero(seeds[place] == codes)
-            for at, seed in zip(starts[held].tolist(), place[held].tolist()):
-                for item, first, last in owners[seed]:
-                    hits[item].append((at - last, at - first))
+        hits: dict[int, tuple[list, list]] = defaultdict(lambda: ([], []))
+        for at, seed in zip(*(x.tolist() for x in seeds.held(ids))):
+            for item, first, last in seeds.owners[seed]:
+                hits[item][seed not in rare[item]].append((at - last, at - first))
         for item in block.short:
-            hits[item] += [(at, at) for at in np.flatnonzero(ids == block.items[item][0]).tolist()]
-        for item, found in hits.items():
-            words = block.items[item]
-            full, best = MATCH * len(words), (0, 0, 0)
-            for a, b in _stretches(found, len(words), len(ids)) if found else ():
-                window = ids[a:b]
-                # No alignment can score more than the words both sides have.
-                there = Counter(window.tolist())
-                shared = sum([min(n, there.get(w, 0)) for w, n in block.counts[item].items()])
-                if MATCH * shared >= max(min_score * full, best[0] + 1):
-                    score, end = align(words, window)
-                    if score > best[0]:
-                        best = (score, max(a, a + end - len(words)), a + end - 1)
-            if best[0] >= min_score * full:
-                yield item, best[0] / full, best[1], best[2]
+            hits[item][0].extend([(at, at) for at in np.flatnonzero(ids == block.items[item][0]).tolist()])
+        for item, (rarer, commoner) in hits.items():
+            best = best_copy(item, rarer, ids)
+            if not best[0] and commoner:
+                best = best_copy(item, rarer + commoner, ids)
+            if best[0]:
+                yield item, best[0] / (MATCH * len(block.items[item])), best[1], best[2]
 
     return match
 
@@ -154,7 +192,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str
     for part in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "item_text"), F.lit(blocks)) == part).distinct().collect()
         block = ItemBlock([r["item_text"] for r in rows])
-        matches = expand_rows(docs, keep, [text], MATCHES, lambda b=block: _matcher(b, min_score))
+        seeds = Seeds(block)
+        rare = seeds.rarer_half(count_seeds(docs, text, block, seeds))
+        matches = expand_rows(docs, keep, [text], MATCHES, lambda found=(block, seeds, rare): _matcher(*found, min_score))
         names = docs.sparkSession.createDataFrame([(i, r["item_id"]) for i, r in enumerate(rows)], f"item bigint, item_id {items.schema['item_id'].dataType.simpleString()}")
         # The names are no more than the block, which has a bounded size.
         named = matches.join(F.broadcast(names), "item").select(*keep, "item_id", "score", "first_word", "last_word")

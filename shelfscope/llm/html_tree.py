@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 # One token: a comment, a declaration, an element whose content is not markup, or a tag.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(?P<raw>script|style|noscript|template|svg|math|textarea|title|iframe|object|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|svg|textarea|title|iframe|object|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)(?P<attrs2>[^>]*)>",
     re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -17,7 +17,8 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_]+")
 
 MAX_DEPTH = 100  # blocks nested deeper become neighbours at this depth
 # Elements that run within a line of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mroot mrow mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # What a start tag closes when it is still open, and what stops the search for it.
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
@@ -28,7 +29,7 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "
 class Block:
     """An element that is not inline. `content` has texts and child blocks in page order."""
     tag: str
-    names: frozenset[str] = frozenset()  # the words of its class, id, role and itemprop
+    names: frozenset[str] = frozenset()  # its class, role, itemprop and telling ids, as words like "cookie-notice"
     content: list = field(default_factory=list)
     link_chars: int = 0
 
@@ -48,11 +49,19 @@ class Block:
         return [text for run in runs if (text := " ".join("".join(run).split()))]
 
 
-def _attributes(raw: str) -> frozenset[str]:
-    return frozenset(w.lower() for _, value in _ATTRIBUTE.findall(raw) for w in _NAME.findall(value)) if raw else frozenset()
+def _attributes(raw: str, telling: frozenset[str]) -> frozenset[str]:
+    """The names in a tag's attributes. Most ids belong to one place of one page; those made
+    of `telling` words only are kept."""
+    names = set()
+    for attribute, value in _ATTRIBUTE.findall(raw) if raw else ():
+        for name in value.strip("\"'").split():
+            words = [w.lower() for w in _NAME.findall(name)]
+            if words and (attribute.lower() != "id" or telling.issuperset(words)):
+                names.add("-".join(words))
+    return frozenset(names)
 
 
-def parse(page: str | None) -> Block:
+def parse(page: str | None, telling: frozenset[str] = frozenset()) -> Block:
     """The tree of a page; a NULL or empty page is an empty root."""
     root = Block("#page")
     if not page:
@@ -95,7 +104,7 @@ def parse(page: str | None) -> Block:
                     break
             links = 0
             del stack[MAX_DEPTH:]
-            block = Block(tag, _attributes(token["attrs"] or token["attrs2"]))
+            block = Block(tag, _attributes(token["attrs"] or token["attrs2"], telling))
             stack[-1].content.append(block)
             stack.append(block)
     add(page[at:])

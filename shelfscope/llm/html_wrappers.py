@@ -7,14 +7,15 @@ between pages becomes a slot. The wrapper of all pages then tells what a single
 cannot: which texts are the same everywhere, and whether the host marks its articles.
 
 From it comes a host's plan. Where articles are marked, their text is taken, else the
-page's body without what repeats or only links. Menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments are left out by element and by
-the words of their class or id.
+page's body without what only links. Texts that the wrapper found fixed are the template's
+and go, inside articles as well if they are long; a heading that all articles share stays. Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are
+also left out by element and by the words of their class, or of an id that has no others.
 
 Every distinct page counts once towards its host's wrapper, however many addresses it
 has, and a text is the template's if most of them have it. Tasks align their own pages and hand on
 one wrapper a host; these are aligned in two rounds, so a host with a third of all
-pages is spread over many tasks. A wrapper is as large as the template, not as the pages.
+pages is spread over many tasks. Ids of single headings and sections are no part of it, so
+it is as large as the template, not as the pages.
 
 Defined results: a NULL or empty page has an empty text; a page without a host uses the
 plan of its own wrapper; repeated pages give repeated rows; broken markup is read as
@@ -29,6 +30,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,25 +38,42 @@ from shelfscope.llm.html_tree import Block, parse
 from shelfscope.operators.materialize import Scratch
 
 # Elements and words of class, id or role that never hold the article's own text.
-LEFT_OUT_TAGS = frozenset("head nav aside footer form menu dialog figcaption".split())
+LEFT_OUT_TAGS = frozenset("head nav aside footer form menu dialog".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist complementary consent contentinfo cookie cookies "
     "disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion promoted related replies respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split())
+# Words that only say where such a part is or what it holds.
+_PLACE_NAMES = frozenset(
+    "area articles bar block bottom box col column container content global inner item left link links list outer page panel post posts region right row section site slot "
+    "stories the top unit wrap wrapper".split())
+ARTICLE_NAMES = frozenset("article body main".split())
 HEADER_NAMES = frozenset("header masthead topbar".split())
+TELLING = LEFT_OUT_NAMES | HEADER_NAMES | ARTICLE_NAMES | _PLACE_NAMES
 CONTAINERS = frozenset("ul ol dl table td div section".split())
 FIXED_PAGES = 3  # pages that must agree before a text counts as part of the template
+SHORT_CHARS = 64  # a shorter text inside an article, such as a heading, is never the template's
 MAX_PERIOD = 3  # blocks in the longest repeated group that is folded
 
 
+def named(block: Block, words: frozenset[str]) -> bool:
+    """Whether one of the block's names has such a word."""
+    return any(not words.isdisjoint(n.split("-")) for n in block.names)
+
+
 def left_out(block: Block, in_article: bool) -> bool:
-    if block.tag in LEFT_OUT_TAGS or block.names & LEFT_OUT_NAMES and block.tag not in ("html", "body", "article", "main"):
+    if block.tag in LEFT_OUT_TAGS or block.tag not in ("html", "body", "article", "main") and named(block, LEFT_OUT_NAMES):
         return True
-    return not in_article and (block.tag == "header" or bool(block.names & HEADER_NAMES) and block.tag not in ("html", "body"))
+    return not in_article and (block.tag == "header" or block.tag not in ("html", "body") and named(block, HEADER_NAMES))
 
 
 def marks_article(block: Block) -> bool:
-    return block.tag in ("article", "main") or "main" in block.names and block.tag != "body" or {"article", "body"} <= block.names
+    return block.tag in ("article", "main") or "main" in block.names and block.tag != "body" or "article-body" in block.names
+
+
+def signature(text: str) -> str:
+    """A text, or a digest of one that is longer."""
+    return text if len(text) <= SHORT_CHARS else "#" + xxhash.xxh3_128_hexdigest(text)
 
 
 @dataclass
@@ -86,8 +105,8 @@ class Wrapper:
 def wrap(block: Block) -> Wrapper:
     """The wrapper of one page's block."""
     texts = [] if block.tag in LEFT_OUT_TAGS else block.texts()
-    own = "\n".join(texts)
-    node = Wrapper(block.label, text=own if len(own) <= 500 else None, chars=len(own), link_chars=block.link_chars)
+    own = "\n".join(map(signature, texts))
+    node = Wrapper(block.label, text=own, chars=sum(map(len, texts)), link_chars=block.link_chars)
     node.children = fold([wrap(c) for c in block.children])
     return node
 
@@ -156,19 +175,20 @@ class Plan(NamedTuple):
 
 
 def plan_of(wrapper: Wrapper) -> Plan:
-    fixed: set[str] = set()
+    fixed: dict[bool, set[str]] = {True: set(), False: set()}  # by whether they stand inside an article
 
     def marked_chars(node: Wrapper, inside: bool) -> int:
-        names = node.label.split(".")
-        block = Block(names[0], frozenset(names[1:]))
+        tag, *names = node.label.split(".")
+        block = Block(tag, frozenset(names))
         if left_out(block, inside):
             return 0
         inside = inside or marks_article(block)
         if node.text and not node.repeated and node.pages >= FIXED_PAGES and 2 * node.pages > wrapper.pages:
-            fixed.update(node.text.split("\n"))
+            fixed[inside].update([t for t in node.text.split("\n") if not inside or t.startswith("#")])
         return node.chars * inside + sum([marked_chars(c, inside) for c in node.children])
 
-    return Plan(True, frozenset()) if marked_chars(wrapper, False) else Plan(False, frozenset(fixed))
+    article = marked_chars(wrapper, False) > 0
+    return Plan(article, frozenset(fixed[True] if article else fixed[False]))
 
 
 def only_links(block: Block) -> bool:
@@ -196,7 +216,7 @@ def main_text(page: Block, plan: Plan) -> str:
         def close() -> None:
             text = " ".join("".join(run).split())
             run.clear()
-            if text and (inside or not plan.article) and text not in plan.fixed:
+            if text and (inside or not plan.article) and signature(text) not in plan.fixed:
                 lines.append(text)
 
         for part in block.content:
@@ -211,6 +231,22 @@ def main_text(page: Block, plan: Plan) -> str:
     return "\n".join(lines)
 
 
+def planned_text(page: Block, plan: Plan | None) -> str:
+    """The main text by a host's plan. An article that has most of its long texts in common with
+    the host's others is a copy of theirs, and not their template: it keeps them."""
+    def long_texts(text: str) -> int:
+        return sum(len(line) > SHORT_CHARS for line in text.split("\n"))
+
+    if plan is None:
+        return main_text(page, plan_of(wrap(page)))
+    text = main_text(page, plan)
+    if plan.article and plan.fixed:
+        whole = main_text(page, plan._replace(fixed=frozenset()))
+        return text if 2 * long_texts(text) >= long_texts(whole) else whole
+    # A page of which its host's plan leaves nothing is read by its own wrapper.
+    return text or main_text(page, plan_of(wrap(page)))
+
+
 def _merge(packed: Iterable[str]) -> str:
     merged: Wrapper | None = None
     for raw in packed:
@@ -232,7 +268,7 @@ def infer_plans(pages: DataFrame, host: Column, html: str = "html", open_hosts:
 
         for batch in batches:
             for name, page in zip(batch["host"], batch["html"]):
-                node = wrap(parse(page))
+                node = wrap(parse(page, TELLING))
                 found[name] = combine(found[name], node) if name in found else node
                 if len(found) >= open_hosts:
                     yield flush()
@@ -261,14 +297,8 @@ def extract_main_text(pages: DataFrame, host: Column, html: str = "html") -> Dat
         known: dict[str, Plan] = {}
         texts = []
         for content, raw in zip(contents, raw_plans):
-            page = parse(content)
-            if raw is None:
-                plan = plan_of(wrap(page))
-            else:
-                plan = known.get(raw) or known.setdefault(raw, Plan.load(raw))
-            text = main_text(page, plan)
-            # A page of which its host's plan leaves nothing is read by its own wrapper.
-            texts.append(text or main_text(page, plan_of(wrap(page))))
+            plan = None if raw is None else known.get(raw) or known.setdefault(raw, Plan.load(raw))
+            texts.append(planned_text(parse(content, TELLING), plan))
         return pd.Series(texts, dtype=object)
 
     named = plans.select(F.col("host").alias("__host"), F.col("plan").alias("__plan"))

@@ -38,11 +38,12 @@ LICENSE_TEXTS = [
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, "
              "to deal in the Software without restriction"),
     Template("apache-2", "Licensed under the Apache License; you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    Template("gpl", "licensed under the GNU General Public License"),
+    Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+             phrase="GNU General Public License"),
+    Template("gpl", "licensed under the GNU General Public License", phrase="GNU General Public License"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    Template("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial International License"),
-    Template("all-rights-reserved", "all rights reserved", 1.0),
+    Template("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial International License", phrase="Attribution-NonCommercial"),
+    Template("all-rights-reserved", "all rights reserved", 1.0, phrase="all rights reserved"),
 ]
 
 

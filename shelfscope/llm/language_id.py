@@ -54,7 +54,7 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     start = F.greatest(F.lit(1), (F.char_length(text) / 2 - piece_chars / 2).cast("int"))
     # Some four times the rows needed are picked by hash first, so that no language's rows come together.
     sizes = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]) if counts else F.lit(None).cast("map<string,bigint>")
-    picked = usable.withColumn("__h", F.xxhash64(doc_id, text)).where(F.pmod("__h", sizes[F.col(lang)]) < 4 * pieces)
+    picked = usable.withColumn("__h", F.xxhash64(text)).where(F.pmod("__h", sizes[F.col(lang)]) < 4 * pieces)
     piece = picked.select(lang, F.col("__h").alias("h"), F.col(text).substr(start, F.lit(piece_chars)).alias("piece"))
     rows = first_per_group(piece, [lang], [F.col("h"), F.col("piece")], pieces).collect()
     by_lang = {name: "\n".join(r["piece"] for r in rows if r[lang] == name).lower().encode() for name in counts}

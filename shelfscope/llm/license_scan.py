@@ -9,6 +9,10 @@ dismissed by a look at a few rare words. The block must also have enough words (
 length filter), and the first word it shares must leave enough words behind it
 (the positional filter). Only then are the sets compared; no match is lost.
 
+Sets of words cannot tell one license from another that has a word more, or a notice from
+its words in a loose sentence. A template's deciding `phrase` must therefore stand in the
+block in one piece.
+
 A template marked `exact` must have all its words, and each place where they stand
 in a row is then reported. Blocks overlap by half, and each holds any place that starts
 in its first half.
@@ -41,6 +45,7 @@ class Template(NamedTuple):
     text: str
     threshold: float = 0.8
     exact: bool = False
+    phrase: str = ""  # words that must stand in a row in the block
 
 
 def words_of(text: str | None) -> list[str]:
@@ -48,12 +53,17 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall(text.translate(_LOWER)) if text else []
 
 
+def holds_phrase(words: list[str], phrase: list[str]) -> bool:
+    return any(words[i:i + len(phrase)] == phrase for i in range(len(words) - len(phrase) + 1))
+
+
 class OrderedTemplates:
     """Templates with their words in global order of frequency, and the filters' bounds."""
 
     def __init__(self, templates: Sequence[Template], counts: dict[str, int]):
         self.templates = templates
         self.words = [words_of(t.text) for t in templates]
+        self.phrases = [words_of(t.phrase) for t in templates]
         self.ordered = [sorted(set(w), key=lambda x: (counts.get(x, 0), x)) for w in self.words]
         self.needed = [max(1, math.ceil(t.threshold * len(o) - 1e-9)) for t, o in zip(templates, self.ordered)]
         self.half = max(map(len, self.words), default=1) or 1
@@ -85,7 +95,8 @@ class OrderedTemplates:
                 for i, containment in self.in_block(set(block)):
                     template, phrase = self.templates[i], self.words[i]
                     if not template.exact:
-                        matches.append((template.label, start, containment))
+                        if holds_phrase(block, self.phrases[i]):
+                            matches.append((template.label, start, containment))
                         continue
                     for at in range(len(block) if last else self.half):
                         if block[at] == phrase[0] and block[at:at + len(phrase)] == phrase:

@@ -62,7 +62,7 @@ def test_copies_with_many_edits_are_found(spark):
 
 
 def test_odd_rows(spark):
-    docs = spark.createDataFrame([(None, "say hello world today"), (1, None), (2, ""), (3, "hello world"), (3, "hello world")], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(None, "say hello world today"), (1, None), (2, ""), (3, "hello world"), (3, "hello world"), (4, "hello there, the world")], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(1, "Hello, world"), (2, None), (None, "")], "item_id bigint, text string")
     assert sorted((str(r.doc_id), r.item_id, r.score) for r in find_leaks(docs, benchmark, ["doc_id"]).collect()) == [("3", 1, 1.0), ("3", 1, 1.0), ("None", 1, 1.0)]
     assert find_leaks(docs, benchmark.limit(0), ["doc_id"]).count() == 0 and find_leaks(docs.limit(0), benchmark, ["doc_id"]).count() == 0

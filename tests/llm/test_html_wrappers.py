@@ -47,3 +47,24 @@ def test_very_long_pages_are_read_whole():
     assert len(page.children[0].texts()[0]) == 5 * 50_000 - 1
     nested = parse("<div>x" * 5000)
     assert main_text(nested, plan_of(wrap(nested))).count("x") == 5000
+
+
+def test_parts_stay_whatever_their_ids_say(spark):
+    # Made-up pages whose headings and sections have ids of their own; a notice stands in every article.
+    notice = "This text may be copied for any purpose as long as the society of its authors is named beside it. " * 8
+    own = " grow in many places, and what is said of one of them holds for most of the others as well"
+    page = ('<article><h1>On {0}</h1><section id="search-algorithms"><h2 id="related-work">Related work</h2><p>Trees {0}{2}.</p></section><figure><figcaption>A tree {0}</figcaption></figure>'
+            '<p>Then <math><mi>x</mi><mo>=</mo><mn>{0}</mn></math>.</p><div id="cookie-notice">cookies</div><div class="related-posts">more</div><p>{1}</p><h2>Notes</h2></article>')
+    rows = [(i, f"http://c.org/{i}", page.format(i, notice, own)) for i in range(12)]
+    rows += [(20 + i, f"http://d.org/{i}", page.format(0, notice, own) + f"<p>{i}") for i in range(5)]  # copies of one article
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"), host_of("url")).collect()}
+    assert found == {i: f"On {i}\nRelated work\nTrees {i}{own}.\nA tree {i}\nThen x={i}.\nNotes" for i in range(12)} | {
+        20 + i: f"On 0\nRelated work\nTrees 0{own}.\nA tree 0\nThen x=0.\n{notice.strip()}\nNotes" for i in range(5)}
+
+
+def test_wrapper_stays_as_small_as_the_template():
+    merged = None
+    for i in range(400):
+        node = wrap(parse(f"<main><h1 id='title-{i}'>T</h1><section id='part-{i}'><p>a</p></section><h2 id='end-{i}'>b</h2></main>"))
+        merged = node if merged is None else combine(merged, node)
+    assert [c.label for c in merged.children[0].children] == ["h1", "section", "h2"]

@@ -1,5 +1,6 @@
 import random
 
+from shelfscope.llm.jobs import LICENSE_TEXTS
 from shelfscope.llm.license_scan import OrderedTemplates, Template, find_templates, words_of
 
 TEMPLATES = [Template("mit", "under the MIT license", 1.0, True), Template("nc", "cc by nc", 1.0, True),
@@ -38,3 +39,16 @@ def test_odd_texts(spark):
     assert [(r.n_words, [(p.label, p.start) for p in r.places]) for r in found] == [(0, []), (0, []), (0, []), (6, [("nc", 0), ("nc", 3)]), (5, [])]
     assert find_templates(docs.limit(0), TEMPLATES, ["doc_id"]).count() == 0
     assert OrderedTemplates([], {}).prefixes == {}
+
+
+def test_similar_notices_get_no_wrong_label(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": [],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["cc-by-nc"],
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": [],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": ["gpl"],
+        "All authors reserved rights to the data.": [], "Copyright 2020. All rights reserved.": ["all-rights-reserved"],
+    }
+    docs = spark.createDataFrame([(t,) for t in notices], "text string")
+    found = {r.text: sorted({m.label for m in r.matches}) for r in find_templates(docs, LICENSE_TEXTS, ["text"]).collect()}
+    assert found == notices
