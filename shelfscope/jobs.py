@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, quality, refresh, repair, rivals, sketches, staging, trends
+from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, positioning, quality, refresh, repair, rivals, sketches, staging, trends
 from shelfscope.plans.models import check_published_models, rebuild_models as _rebuild
 from shelfscope.session import configure, scratch_path
 from shelfscope.sources import archives, landing
@@ -408,6 +408,23 @@ def product_segments(spark: SparkSession, folder: str) -> DataFrame:
     return learning.product_segments(_cur(spark, folder))
 
 
+# Positioning ----------------------------------------------------------------
+
+def best_offers_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return positioning.best_offers_by_category(_cur(spark, folder))
+
+
+def natural_price_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return positioning.natural_price_tiers(_cur(spark, folder))
+
+
+def price_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shifts in the fact table without misread prices."""
+    run = scratch_path(spark, "level-shifts")
+    repair.repair_price_errors(_stg(spark, folder), f"{run}/suspect_prices", f"{run}/fct_weekly_snapshots")
+    return positioning.price_level_shifts(spark.read.parquet(f"{run}/fct_weekly_snapshots"))
+
+
 # Own additions -------------------------------------------------------------
 
 def category_price_index_weekly(spark: SparkSession, folder: str) -> DataFrame:
