@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans import dimensions, history, identity, learning, market, monitoring, positioning, quality, refresh, repair, rivals, sketches, staging, trends
+from shelfscope.plans import dimensions, history, identity, leaders, learning, market, monitoring, positioning, quality, refresh, repair, rivals, sketches, staging, trends
 from shelfscope.plans.models import check_published_models, rebuild_models as _rebuild
 from shelfscope.session import configure, scratch_path
 from shelfscope.sources import archives, landing
@@ -418,11 +418,19 @@ def natural_price_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return positioning.natural_price_tiers(_cur(spark, folder))
 
 
-def price_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
-    """Shifts in the fact table without misread prices."""
-    run = scratch_path(spark, "level-shifts")
+def _repaired_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table without misread prices."""
+    run = scratch_path(spark, "repaired")
     repair.repair_price_errors(_stg(spark, folder), f"{run}/suspect_prices", f"{run}/fct_weekly_snapshots")
-    return positioning.price_level_shifts(spark.read.parquet(f"{run}/fct_weekly_snapshots"))
+    return spark.read.parquet(f"{run}/fct_weekly_snapshots")
+
+
+def price_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return positioning.price_level_shifts(_repaired_fact(spark, folder))
+
+
+def price_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    return leaders.price_leaders(_repaired_fact(spark, folder))
 
 
 # Own additions -------------------------------------------------------------
