@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans import dimensions, history, identity, leaders, learning, market, monitoring, positioning, quality, refresh, repair, rivals, sketches, staging, trends
+from shelfscope.plans import dashboard, dimensions, history, identity, leaders, learning, market, monitoring, positioning, quality, refresh, repair, rivals, sketches, staging, trends
 from shelfscope.plans.models import check_published_models, rebuild_models as _rebuild
 from shelfscope.session import configure, scratch_path
 from shelfscope.sources import archives, landing
@@ -246,6 +246,11 @@ def price_percentile_in_category(spark: SparkSession, folder: str) -> DataFrame:
     return market.price_percentile_in_category(_cur(spark, folder))
 
 
+def publish_dashboard(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the dashboard tables at `target` (default: a fresh folder) together."""
+    return dashboard.publish_dashboard(raw_snapshots(spark, folder), target or scratch_path(spark, "dashboard"))
+
+
 # Trends -------------------------------------------------------------------
 
 def price_trend_wow(spark: SparkSession, folder: str) -> DataFrame:
