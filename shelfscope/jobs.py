@@ -15,7 +15,7 @@ from shelfscope.plans import dashboard, dimensions, history, identity, leaders,
 from shelfscope.plans.models import check_published_models, rebuild_models as _rebuild
 from shelfscope.session import configure, scratch_path
 from shelfscope.sources import archives, landing
-from shelfscope.streaming import incremental, streams
+from shelfscope.streaming import alerts, incremental, streams
 from shelfscope.sources import tables
 
 
@@ -362,6 +362,11 @@ def stream_daily_category_prices(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_daily_category_prices(spark, _raw_table_path(folder), f"{run}/log", f"{run}/checkpoint")
 
 
+def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    run = scratch_path(spark, "stream-alerts")
+    return alerts.stream_price_alerts(spark, _raw_table_path(folder), f"{run}/table", f"{run}/checkpoint")
+
+
 def _loads_per_batch(raw: DataFrame, batches: int) -> int:
     loads = raw.select("_loaded_at").distinct().count()
     return max(1, -(-loads // batches))
@@ -401,6 +406,11 @@ def same_product_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identity.same_product_groups(_dim(spark, folder))
 
 
+def merge_duplicate_listings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the merged price history to `target` (default: a fresh folder) and reports each group."""
+    return identity.merge_duplicate_listings(_stg(spark, folder), target or scratch_path(spark, "merged-history"))
+
+
 def category_from_name(spark: SparkSession, folder: str) -> DataFrame:
     return learning.category_from_name(_dim(spark, folder))
 

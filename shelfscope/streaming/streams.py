@@ -36,7 +36,8 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(writer, checkpoint: str, target: str | None = None):
+def run_available(writer, checkpoint: str, target: str | None = None):
+    """Process what has arrived, then stop."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.start(target) if target else writer.start()
     query.awaitTermination()
@@ -79,7 +80,7 @@ def ingest_arriving_files(spark: SparkSession, landing_dir: str, target: str, ch
         F.col("file_name").alias("_source_file"),
         utc_iso(F.current_timestamp()).alias("_loaded_at"),
     )
-    _run(rows.writeStream.format("parquet").outputMode("append"), checkpoint, target)
+    run_available(rows.writeStream.format("parquet").outputMode("append"), checkpoint, target)
     return spark.read.parquet(target)
 
 
@@ -87,7 +88,7 @@ def stream_clean_snapshots(spark: SparkSession, source_dir: str, target: str, ch
                            file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean raw rows continuously into a staging target (append only)."""
     staged = build_staging(raw_file_stream(spark, source_dir, file_glob, max_files_per_trigger))
-    _run(staged.writeStream.format("parquet").outputMode("append"), checkpoint, target)
+    run_available(staged.writeStream.format("parquet").outputMode("append"), checkpoint, target)
     return spark.read.parquet(target)
 
 
@@ -163,7 +164,7 @@ def stream_daily_category_prices(spark: SparkSession, source_dir: str, log_dir:
     per-(category, date) result."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     entries = _daily_entries(raw_file_stream(spark, source_dir, file_glob, max_files_per_trigger))
-    _run(entries.writeStream.outputMode("update").foreachBatch(_write_batch(log_dir)), checkpoint)
+    run_available(entries.writeStream.outputMode("update").foreachBatch(_write_batch(log_dir)), checkpoint)
     return daily_category_prices(latest_entries(spark, log_dir))
 
 
