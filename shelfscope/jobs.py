@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.plans import dashboard, dimensions, history, identity, leaders, learning, market, monitoring, positioning, quality, refresh, repair, rivals, sketches, staging, trends
+from shelfscope.plans import dashboard, dimensions, history, identity, leaders, learning, market, monitoring, positioning, quality, refresh, repair, rivals, sketches, staging, trends, versions
 from shelfscope.plans.models import check_published_models, rebuild_models as _rebuild
 from shelfscope.session import configure, scratch_path
 from shelfscope.sources import archives, landing
@@ -59,6 +59,13 @@ def build_price_history(spark: SparkSession, folder: str, target: str | None = N
     return spark.read.parquet(path)
 
 
+def build_history_as_published(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the table of all fact-row versions at `target` (default: a fresh folder) and returns it."""
+    path = target or scratch_path(spark, "history-as-published")
+    versions.write_published_versions(_stg(spark, folder), path)
+    return spark.read.parquet(path)
+
+
 def build_price_history_deduped_first(spark: SparkSession, folder: str) -> DataFrame:
     return history.build_price_history(_stg(spark, folder), dedupe_first=True)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.ranking import first_per_group
-from shelfscope.plans.history import _TIE_SQL, PRICE_HISTORY_SQL, tie_order
+from shelfscope.plans.history import TIE_SQL, PRICE_HISTORY_SQL, tie_order
 from shelfscope.plans.staging import STAGING_SQL
 from shelfscope.schemas import PRODUCT_DIM_COLUMNS
 
@@ -71,7 +71,7 @@ def write_dimension(dim: DataFrame, path: str) -> None:
 PRODUCT_DIMENSION_SQL = f"""
 WITH stg AS ({STAGING_SQL})
 SELECT product_id, product_name, brand_name, category, product_url FROM (
-  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY snapshot_date DESC NULLS LAST, {_TIE_SQL}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY snapshot_date DESC NULLS LAST, {TIE_SQL}) AS rn
   FROM stg
 ) WHERE rn = 1
 """

@@ -66,8 +66,8 @@ def _with_day(stg: DataFrame) -> DataFrame:
     return stg.withColumn("_day", day_key())
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    """Add the row-level columns and the key, in fact-table column order."""
+def _finish(df: DataFrame, *more: str) -> DataFrame:
+    """Add the row-level columns and the key, in fact-table column order, with `more` columns after them."""
     return df.select(
         snapshot_id("product_id", "snapshot_date").alias("snapshot_id"),
         "product_id",
@@ -89,6 +89,7 @@ def _finish(df: DataFrame) -> DataFrame:
         "rating_change_wow",
         "new_reviews_wow",
         "price_range_4wk",
+        *more,
     )
 
 
@@ -123,11 +124,11 @@ def tie_key() -> Column:
     return F.struct(*flagged, F.col("source_file"), F.col("snapshot_date"))
 
 
-def price_groups(stg: DataFrame) -> DataFrame:
-    """The staging rows of each product, day and price as one row: the first and the
-    last of them, and how many there are."""
-    keyed = _with_day(stg).select("product_id", "_day", "sale_price", tie_key().alias("_first"))
-    return merge_groups(keyed.withColumns({"_last": F.col("_first"), "_n": F.lit(1).cast("bigint")}))
+def price_groups(stg: DataFrame, *keys: str) -> DataFrame:
+    """The staging rows of each product, day and price (and `keys`) as one row: the first and
+    the last of them, and how many there are."""
+    keyed = _with_day(stg).select("product_id", "_day", "sale_price", *keys, tie_key().alias("_first"))
+    return merge_groups(keyed.withColumns({"_last": F.col("_first"), "_n": F.lit(1).cast("bigint")}), *keys)
 
 
 def merge_groups(groups: DataFrame, *keys: str) -> DataFrame:
@@ -145,6 +146,16 @@ def group_order() -> list[Column]:
     return [F.col("_day"), F.col("sale_price").desc_nulls_last()]
 
 
+def fact_rows(firsts: DataFrame, previous: Column, prices: Column, *more: str) -> DataFrame:
+    """The fact rows of days' first rows (`sale_price` and `_first`), given the row before each
+    and the prices that its range spans. Columns named in `more` are kept."""
+    kept = ["source_file", "snapshot_date", *[c for c in TIE_ASC if c != "product_id"]]
+    rows = firsts.select("product_id", "sale_price", *more, *[f"_first.{c}" for c in kept], previous.alias("_previous"), prices.alias("_prices"))
+    before = F.col("_previous")
+    changes = _changes(before["sale_price"], before["_rating"], before["_reviews"], r2(F.array_max("_prices") - F.array_min("_prices")))
+    return _finish(rows.select("*", *changes), *more)
+
+
 def history_of_groups(groups: DataFrame) -> DataFrame:
     """The fact rows of price groups (see `in_turn`). Groups whose `_first` is NULL only
     precede others and give no row."""
@@ -157,11 +168,7 @@ def history_of_groups(groups: DataFrame) -> DataFrame:
     for i in range(RANGE_PRECEDING):
         prices.append(F.when(nearer < RANGE_PRECEDING, F.col(f"_before{i}.sale_price")))
         nearer = nearer + F.col(f"_before{i}._n")
-    kept = ["source_file", "snapshot_date", *[c for c in TIE_ASC if c != "product_id"]]
-    rows = firsts.select("product_id", "_day", "sale_price", *[f"_first.{c}" for c in kept], "_before0", F.array(*prices).alias("_prices"))
-    previous = F.col("_before0")
-    changes = _changes(previous["sale_price"], previous["_rating"], previous["_reviews"], r2(F.array_max("_prices") - F.array_min("_prices")))
-    return _finish(rows.select("*", *changes))
+    return fact_rows(firsts, F.col("_before0"), F.array(*prices))
 
 
 def _history_deduped_first(stg: DataFrame) -> DataFrame:
@@ -186,10 +193,10 @@ def write_price_history(fact: DataFrame, path: str) -> None:
     fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(path)
 
 
-_TIE_SQL = ", ".join([f"{c} DESC NULLS LAST" for c in TIE_DESC] + [f"{c} ASC NULLS LAST" for c in TIE_ASC])
+TIE_SQL = ", ".join([f"{c} DESC NULLS LAST" for c in TIE_DESC] + [f"{c} ASC NULLS LAST" for c in TIE_ASC])
 
 
-def _fact_select_sql(source: str, window: str) -> str:
+def fact_select_sql(source: str, window: str, *more: str) -> str:
     return f"""
   SELECT
     md5(product_id || CAST(snapshot_date AS VARCHAR)) AS snapshot_id,
@@ -202,7 +209,7 @@ def _fact_select_sql(source: str, window: str) -> str:
     {r2_sql(f'rating - lag(rating) OVER {window}')} AS rating_change_wow,
     review_count - lag(review_count) OVER {window} AS new_reviews_wow,
     {r2_sql(f'max(sale_price) OVER ({window} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) - min(sale_price) OVER ({window} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)')} AS price_range_4wk,
-    row_number() OVER {window} = 1 OR lag(snapshot_date) OVER {window} IS DISTINCT FROM snapshot_date AS first_of_day
+    row_number() OVER {window} = 1 OR lag(snapshot_date) OVER {window} IS DISTINCT FROM snapshot_date AS first_of_day{''.join(f', {c}' for c in more)}
   FROM {source}"""
 
 
@@ -211,16 +218,16 @@ def _fact_select_sql(source: str, window: str) -> str:
 # cannot make the two disagree.
 PRICE_HISTORY_SQL = f"""
 WITH stg AS ({STAGING_SQL}),
-calc AS ({_fact_select_sql('stg', 'w')}
-  WINDOW w AS (PARTITION BY product_id ORDER BY snapshot_date ASC NULLS FIRST, {_TIE_SQL}))
+calc AS ({fact_select_sql('stg', 'w')}
+  WINDOW w AS (PARTITION BY product_id ORDER BY snapshot_date ASC NULLS FIRST, {TIE_SQL}))
 SELECT * EXCLUDE (first_of_day) FROM calc WHERE first_of_day
 """
 
 # The variant that keeps the first row per product and date before the windows.
 PRICE_HISTORY_DEDUPED_FIRST_SQL = f"""
 WITH stg AS ({STAGING_SQL}),
-kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id, snapshot_date ORDER BY {_TIE_SQL}) AS k FROM stg) WHERE k = 1),
-calc AS ({_fact_select_sql('kept', 'w')}
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id, snapshot_date ORDER BY {TIE_SQL}) AS k FROM stg) WHERE k = 1),
+calc AS ({fact_select_sql('kept', 'w')}
   WINDOW w AS (PARTITION BY product_id ORDER BY snapshot_date ASC NULLS FIRST))
 SELECT * EXCLUDE (first_of_day) FROM calc
 """
