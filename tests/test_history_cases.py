@@ -103,3 +103,13 @@ def test_modes_agree_without_same_day_repeats(spark):
     a = sorted(map(tuple, build_price_history(stg).collect()), key=repr)
     b = sorted(map(tuple, build_price_history(stg, dedupe_first=True).collect()), key=repr)
     assert a == b
+
+
+def test_rows_are_shuffled_once_and_without_what_the_result_leaves_out(spark, capsys):
+    """The page address only orders rows, so it goes no further than the first shuffle."""
+    build_price_history(staging_rows(spark, GAP_CASE)).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    shuffled = [node.split("\n")[1] for node in nodes if ") Exchange" in node.split("\n")[0]]
+    assert len(shuffled) == 2
+    assert sum("product_url" in columns for columns in shuffled) == 1
+    assert not any("_first" in columns or "_last" in columns for columns in shuffled)
