@@ -6,19 +6,20 @@ price is `factor` times the product's typical price or more, or a `factor`th of
 or less.
 
 Rows are counted per product and price before anything is sorted, so a product with
-very many rows is a few counts. The typical prices are written before the join
-back, where Spark can then split a product that holds a large share of the rows.
+very many rows is a few counts. Whether a row is suspect depends on its product and price
+only. So the suspect prices are listed first. Rows are looked up by product and price, and the
+fact table leaves out whole price groups, never joining a product's rows in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.cleaning import UNKNOWN_PRODUCT
 from shelfscope.operators.materialize import Scratch
 from shelfscope.operators.ranking import median_per_group
-from shelfscope.plans.history import PRICE_HISTORY_SQL, build_price_history, write_price_history
+from shelfscope.plans.history import PRICE_HISTORY_SQL, history_of_groups, in_turn, price_groups, write_price_history
 from shelfscope.plans.staging import STAGING_SQL
 
 SUSPECT_COLUMNS = ["product_id", "source_file", "loaded_at", "scraped_at", "sale_price", "typical_price"]
@@ -31,18 +32,28 @@ def typical_prices(stg: DataFrame) -> DataFrame:
     return median_per_group(priced, ["product_id"], "sale_price", "typical_price")
 
 
+def is_suspect(factor: float) -> Column:
+    price, usual = F.col("sale_price"), F.col("typical_price")
+    return F.coalesce((price > 0) & ((price >= factor * usual) | (factor * price <= usual)), F.lit(False))
+
+
+def repaired_price_history(stg: DataFrame, typical: DataFrame, factor: float) -> DataFrame:
+    """The fact table of all rows that aren't suspect."""
+    groups = in_turn(price_groups(stg)).join(typical, "product_id", "left")
+    return history_of_groups(groups.where(~is_suspect(factor)).drop("typical_price"))
+
+
 def repair_price_errors(stg: DataFrame, quarantine: str, fact: str, factor: float = 10.0) -> DataFrame:
     """Replace the table of suspect rows at `quarantine` and the fact table of all other
     rows at `fact`; return the suspect rows."""
     scratch = Scratch(stg.sparkSession)
     staged = scratch.write(stg, "staged")
     typical = scratch.write(typical_prices(staged), "typical-prices")
-    price, usual = F.col("sale_price"), F.col("typical_price")
-    far = (price > 0) & ((price >= factor * usual) | (factor * price <= usual))
-    marked = staged.join(typical, "product_id", "left").withColumn("suspect", F.coalesce(far, F.lit(False)))
-    marked.where("suspect").select(*SUSPECT_COLUMNS).write.mode("overwrite").parquet(quarantine)
-    write_price_history(build_price_history(marked.where("not suspect").select(*stg.columns)), fact)
-    scratch.drop(staged, typical)
+    prices = staged.select("product_id", "sale_price").distinct()
+    suspect = scratch.write(prices.join(typical, "product_id").where(is_suspect(factor)), "suspect-prices")
+    staged.join(suspect, ["product_id", "sale_price"]).select(*SUSPECT_COLUMNS).write.mode("overwrite").parquet(quarantine)
+    write_price_history(repaired_price_history(staged, typical, factor), fact)
+    scratch.drop(staged, typical, suspect)
     return stg.sparkSession.read.parquet(quarantine)
 
 

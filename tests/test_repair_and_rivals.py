@@ -23,6 +23,14 @@ def test_typical_price_is_the_median(spark):
     assert found == {"a": 5.0, "b": 5.0, "c": 2.0, "d": 3.0}
 
 
+def test_rows_are_grouped_by_day_and_price_before_typical_prices_join(spark, capsys):
+    """Joined row by row, a product with very many rows would be sorted in one task."""
+    stg = jobs.build_staging(spark, table_folder("sf0.001"))
+    repair.repaired_price_history(stg, repair.typical_prices(stg), 10.0).explain()
+    tree = capsys.readouterr().out
+    assert tree.index("Join") < tree.index("min(_first")
+
+
 def similarity(a, b):
     return len(a & b) / len(a | b) if a | b else 0.0
 
