@@ -3,9 +3,11 @@
 A brand cuts on a day if one of its products in the category is offered at least `cut_pct`
 percent below its last snapshot, and it answers a date if it cuts within the `days` days after.
 
-Days are kept as bits, 64 to a number, so two brands are compared once for each period in which
-one has cuts and the other answers, not day by day. Brands of one category are spread over
-`parts` parts, as a category with many brands compares very many of them.
+Days are kept as bits, 64 to a number, and each brand of a category is one row with all its
+numbers, so two brands are compared once and only a brand's best leader is passed on. Brands of one
+category are spread over `parts` parts, as a category with many brands compares very many of
+them. Every part gets the category's leaders by a shuffle: they are many times their own size
+then, too much to be sent whole to every task.
 """
 
 from __future__ import annotations
@@ -26,11 +28,13 @@ def is_cut(now: Column, before: Column, cut_pct: int) -> Column:
     return F.coalesce(lower(now.try_cast("decimal(34,12)"), before.try_cast("decimal(34,12)")), lower(now, before))
 
 
-def _in_periods(days: DataFrame) -> DataFrame:
-    """Days (`day`, since the epoch) of each area and brand as bits, with how many there are in all."""
+def _day_bits(days: DataFrame) -> DataFrame:
+    """Days (`day`, since the epoch) of each area and brand as bits, with how many there are in all.
+    `periods` says which 64 days each number of `bits` stands for, in ascending order."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("day").bitwiseAND(63))
     periods = days.groupBy("area", "brand", F.shiftright("day", 6).alias("period")).agg(F.bit_or(bit).alias("bits"))
-    return periods.withColumn("n", F.sum(F.bit_count("bits")).over(Window.partitionBy("area", "brand")))
+    listed = periods.groupBy("area", "brand").agg(F.sum(F.bit_count("bits")).alias("n"), F.sort_array(F.collect_list(F.struct("period", "bits"))).alias("all"))
+    return listed.select("area", "brand", "n", F.col("all.period").alias("periods"), F.col("all.bits").alias("bits"))
 
 
 def price_leaders(fact: DataFrame, days: int = 14, min_answered: int = 5, cut_pct: int = 5, parts: int = 64) -> DataFrame:
@@ -50,16 +54,20 @@ def price_leaders(fact: DataFrame, days: int = 14, min_answered: int = 5, cut_pc
     answered_days = (cut_days.withColumn("day", F.explode(F.sequence(F.col("day") - days, F.col("day") - 1)))
                      .join(F.broadcast(span), F.col("day").between(F.col("first"), F.col("last"))))
 
-    enough = F.col("n") >= min_answered
-    part = F.pmod(F.xxhash64("brand"), F.lit(parts))
-    keys = ["area", "period", "part"]
-    followers = _in_periods(answered_days).where(enough).withColumn("part", part).repartition(parts, *keys)
-    leaders = _in_periods(cut_days).where(enough).select(
-        "area", "period", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part"),
-        F.col("brand").alias("leader"), F.col("bits").alias("cut_bits"), F.col("n").alias("leader_n"))
-    common = F.bit_count(F.col("bits").bitwiseAND(F.col("cut_bits")))
-    met = followers.join(leaders, keys).where((F.col("brand") != F.col("leader")) & (common > 0))
-    pairs = met.groupBy("area", "brand", "n", "leader", "leader_n").agg(F.sum(common).alias("answered")).where(F.col("answered") >= min_answered)
+    # Every number gets its place in the calendar, so that those of two brands stand side by side.
+    calendar = F.sequence(F.shiftright("first", 6), F.shiftright("last", 6))
+    in_place = F.transform(calendar, lambda p: F.coalesce(F.get("bits", F.array_position("periods", p).cast("int") - 1), F.lit(0).cast("bigint")))
+
+    def placed(marked: DataFrame) -> DataFrame:
+        return _day_bits(marked).where(F.col("n") >= min_answered).join(F.broadcast(span)).select("area", "brand", "n", in_place.alias("bits"))
+
+    followers = placed(answered_days).withColumn("part", F.pmod(F.xxhash64("brand"), F.lit(parts)).cast("int"))
+    leaders = placed(cut_days).select("area", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+                                      F.col("brand").alias("leader"), F.col("bits").alias("cut_bits"), F.col("n").alias("leader_n"))
+    common = F.zip_with("bits", "cut_bits", lambda a, b: F.bit_count(a.bitwiseAND(b)).cast("bigint"))
+    answered = F.aggregate(common, F.lit(0).cast("bigint"), lambda total, n: total + n)
+    met = followers.join(leaders.hint("merge"), ["area", "part"]).where(F.col("brand") != F.col("leader"))
+    pairs = met.select("area", "brand", "n", "leader", "leader_n", answered.alias("answered")).where(F.col("answered") >= min_answered)
     best = first_per_group(pairs, ["area", "brand"], [(F.col("answered") / F.col("leader_n")).desc(), F.col("answered").desc(), F.col("leader")])
     return best.join(F.broadcast(span)).select(
         F.when(F.col("area") != "", F.substring("area", 2, 2**31 - 1)).alias("category"), "brand", "leader", "answered",

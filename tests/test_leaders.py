@@ -34,3 +34,14 @@ def test_a_cut_is_exact(spark):
     prices = [(9.5, 10.0, True), (18.99, 19.99, True), (18.9905, 19.99, True), (18.9906, 19.99, False), (0.95e30, 1e30, True), (1e30, 1e30, False), (5.0, None, None)]
     rows = spark.createDataFrame(prices, "now double, before double, expected boolean")
     assert all(r[0] == r[1] for r in rows.select("expected", leaders.is_cut(rows.now, rows.before, 5)).collect())
+
+
+def test_leaders_are_never_sent_whole_to_every_task(spark, capsys):
+    """A category's leaders are repeated for every part, so a table that looks small may be very large."""
+    rows = [("a", "A", "x", dt.date(2025, 1, d), 10.0 / d) for d in range(1, 9)] + [("b", "B", "x", dt.date(2025, 1, d), 10.0 / d) for d in range(1, 9)]
+    fact = spark.createDataFrame(rows, "product_id string, brand_name string, category string, snapshot_date date, sale_price double")
+    found = leaders.price_leaders(fact)
+    assert found.count() == 2
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [area" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
