@@ -66,3 +66,11 @@ def test_odd_titles_have_defined_rivals(spark):
     found = check_rivals(cur)
     assert found["a"].rival_id == "c" and found["a"].price_gap is None and found["c"].rival_id == "a" and found["e"].rival_id is None
     assert rivals.closest_rivals(cur.limit(0)).count() == 0
+
+
+def test_similar_titles_share_a_listed_subset(spark):
+    """Made-up words: sets with enough words in common meet under a subset, whatever their order."""
+    sets = spark.createDataFrame([("a", ["x", "y", "z", "v"]), ("b", ["z", "w", "y", "x"]), ("c", ["x", "q", "r", "s"])], "name string, words array<string>")
+    keys = {r["name"]: {s["key"] for s in r["s"]} for r in sets.select("name", rivals._subsets(0.5).alias("s")).collect()}
+    assert [len(k) for k in keys.values()] == [11, 11, 11]  # all subsets of two words or more
+    assert len(keys["a"] & keys["b"]) == 4 and not keys["a"] & keys["c"]
