@@ -81,9 +81,12 @@ def column_parse_failures(raw: DataFrame) -> DataFrame:
 
 def repeated_raw_rows(raw: DataFrame) -> DataFrame:
     """Groups of raw rows equal in every column but the load time, with more
-    than one row: copies and distinct load times."""
+    than one row: copies and distinct load times.
+
+    Rows are dealt by some of those columns first, so that both counts need one shuffle."""
     keys = RAW_CATALOG_COLUMNS + ["_source_file"]
-    agg = raw.groupBy(*keys).agg(_count().alias("copies"), F.count_distinct("_loaded_at").alias("loads"))
+    dealt = raw.repartition("sku", "scrapedDate", "_source_file")
+    agg = dealt.groupBy(*keys).agg(_count().alias("copies"), F.count_distinct("_loaded_at").alias("loads"))
     return agg.where(F.col("copies") > 1)
 
 
