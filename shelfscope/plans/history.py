@@ -10,12 +10,12 @@ date; with ``dedupe_first`` rows are deduplicated first and compared only with
 each other.
 
 Scale. One product can hold a tenth or more of all rows, so a product's rows never go
-through one window task. Within a day they are ordered by price first, so rows of one
-product, day and price stand together. One aggregate, which Spark combines on the map
-side, keeps of each such group its first and last row and its size. That is all that
-later rows ask for: the row before, and the prices of the three before. The raw table is
-read and parsed once, and the window over a product has as many rows as the product had
-different prices a day.
+through one window task. Rows are dealt by product and day and put in order there. Of each
+day only the first row and the last three go on, which is all that later rows ask for: the
+row before, and the prices of the three before. The raw table is read and parsed once, and the
+window over a product has at most four rows for each day of the calendar.
+
+Price groups (`price_groups`) serve tables that are merged batch by batch.
 """
 
 from __future__ import annotations
@@ -111,6 +111,36 @@ def daily_survivors(stg: DataFrame) -> DataFrame:
     return first_per_group(_with_day(stg), ["product_id", "_day"], tie_order())
 
 
+def in_day(*keys: str) -> Window:
+    """The rows of one product and day (and `keys`)."""
+    return Window.partitionBy("product_id", "_day", *keys)
+
+
+def numbered_in_day(stg: DataFrame) -> DataFrame:
+    """The staging rows with their day and their place `_at` in it, from 1."""
+    return _with_day(stg).withColumn("_at", F.row_number().over(in_day().orderBy(*tie_order())))
+
+
+def ends_of_days(rows: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Of each product's day, the first row (`_at` = 1) and as many of the last as the range reaches
+    back over. The ends of several tables' ends are those of all their rows together."""
+    day = in_day().orderBy(*(order or tie_order()))
+    placed = rows.withColumns({"_at": F.row_number().over(day), "_later": F.lead("_day", RANGE_PRECEDING).over(day)})
+    return placed.where("_at = 1 OR _later IS NULL").drop("_later")
+
+
+def history_of_ends(ends: DataFrame, *more: str) -> DataFrame:
+    """The fact rows of days of which the ends are given. Columns named in `more` are kept."""
+    w = Window.partitionBy("product_id").orderBy("_day", "_at")
+    frame, sale = w.rowsBetween(-RANGE_PRECEDING, 0), F.col("sale_price")
+    # Listed before the window, so that what only orders rows goes no further.
+    rows = ends.select("product_id", "_day", "_at", "sale_price", *ROW_COLUMNS, *more)
+    seen = rows.withColumns({"_sale": F.lag(sale).over(w), "_rating": F.lag("rating").over(w), "_reviews": F.lag("review_count").over(w),
+                             "_high": F.max(sale).over(frame), "_low": F.min(sale).over(frame)})
+    changes = _changes(F.col("_sale"), F.col("_rating"), F.col("_reviews"), r2(F.col("_high") - F.col("_low")))
+    return _finish(seen.where("_at = 1").select("*", *changes), *more)
+
+
 def inverted_text(c: Column) -> Column:
     """A text that sorts ascending as `c` does descending: every hexadecimal digit of its
     bytes is mirrored, and its end comes after all digits."""
@@ -189,7 +219,7 @@ def _history_deduped_first(stg: DataFrame) -> DataFrame:
 
 def build_price_history(stg: DataFrame, dedupe_first: bool = False) -> DataFrame:
     """The 20-column fact table from staging rows; see the module notes."""
-    return _finish(_history_deduped_first(stg)) if dedupe_first else history_of_groups(in_turn(price_groups(stg)))
+    return _finish(_history_deduped_first(stg)) if dedupe_first else history_of_ends(ends_of_days(_with_day(stg)))
 
 
 def write_price_history(fact: DataFrame, path: str) -> None:

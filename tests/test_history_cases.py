@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.plans.history import build_price_history
+from shelfscope.plans.history import build_price_history, day_key, ends_of_days, history_of_ends
 from shelfscope.schemas import STAGING_SCHEMA
 
 
@@ -113,3 +113,12 @@ def test_rows_are_shuffled_once_and_without_what_the_result_leaves_out(spark, ca
     assert len(shuffled) == 2
     assert sum("product_url" in columns for columns in shuffled) == 1
     assert not any("_first" in columns or "_last" in columns for columns in shuffled)
+
+
+def test_a_day_hands_on_four_rows_however_many_it_has(spark):
+    """One task gets all that a product's days hand on, so it must not grow with the number of prices."""
+    stg = staging_rows(spark, [("P", "2025-01-%02d" % (1 + i % 3), 5 + i, 9, 4.0, i) for i in range(90)])
+    halves = [ends_of_days(stg.where(F.col("review_count") % 2 == k).withColumn("_day", day_key())) for k in (0, 1)]
+    ends = ends_of_days(halves[0].unionByName(halves[1])).cache()
+    assert [r["count"] for r in ends.groupBy("_day").count().collect()] == [4, 4, 4]
+    assert sorted(map(tuple, history_of_ends(ends).collect()), key=repr) == sorted(map(tuple, build_price_history(stg).collect()), key=repr)
