@@ -7,8 +7,9 @@ or less.
 
 Rows are counted per product and price before anything is sorted, so a product with
 very many rows is a few counts. Whether a row is suspect depends on its product and price
-only. So the suspect prices are listed first. Rows are looked up by product and price, and the
-fact table leaves out whole price groups, never joining a product's rows in one task.
+only. So the suspect prices are listed first, for the quarantine by product and price and for the
+fact table by product and day. The fact table leaves out whole price groups of a day, so no
+task gets all rows of a product.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.cleaning import UNKNOWN_PRODUCT
 from shelfscope.operators.materialize import Scratch
 from shelfscope.operators.ranking import median_per_group
-from shelfscope.plans.history import PRICE_HISTORY_SQL, history_of_groups, in_turn, price_groups, write_price_history
+from shelfscope.plans.history import PRICE_HISTORY_SQL, RANGE_PRECEDING, ROW_COLUMNS, day_key, ends_of_days, history_of_ends, numbered_in_day, write_price_history
 from shelfscope.plans.staging import STAGING_SQL
 
 SUSPECT_COLUMNS = ["product_id", "source_file", "loaded_at", "scraped_at", "sale_price", "typical_price"]
@@ -37,10 +38,30 @@ def is_suspect(factor: float) -> Column:
     return F.coalesce((price > 0) & ((price >= factor * usual) | (factor * price <= usual)), F.lit(False))
 
 
+def price_groups(stg: DataFrame) -> DataFrame:
+    """The staging rows of each product, day and price as one row: the first of them, the place, rating
+    and reviews of the last, and how many there are."""
+    rows = numbered_in_day(stg).select("product_id", "_day", "sale_price", F.struct("_at", *ROW_COLUMNS).alias("_first"), F.struct("_at", "rating", "review_count").alias("_last"))
+    return rows.groupBy("product_id", "_day", "sale_price").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.count(F.lit(1)).alias("_n"))
+
+
+def rows_of_groups(groups: DataFrame) -> DataFrame:
+    """The first row of each price group, and its last row as often as the range can span the group's other rows."""
+    kept = F.least(F.col("_n") - 1, F.lit(RANGE_PRECEDING)).cast("int")
+    rows = groups.select("*", F.explode(F.sequence(F.lit(0), kept)).alias("_i"))
+    first = F.col("_i") == 0
+    own = {c: F.when(first, F.col(f"_first.{c}")) for c in ROW_COLUMNS}
+    own |= {c: F.when(first, F.col(f"_first.{c}")).otherwise(F.col(f"_last.{c}")) for c in ("_at", "rating", "review_count")}
+    return rows.select("product_id", "_day", "sale_price", *[value.alias(c) for c, value in own.items()])
+
+
 def repaired_price_history(stg: DataFrame, typical: DataFrame, factor: float) -> DataFrame:
     """The fact table of all rows that aren't suspect."""
-    groups = in_turn(price_groups(stg)).join(typical, "product_id", "left")
-    return history_of_groups(groups.where(~is_suspect(factor)).drop("typical_price"))
+    prices = stg.select("product_id", day_key().alias("_day"), "sale_price").distinct()
+    suspect = prices.join(typical, "product_id").where(is_suspect(factor)).groupBy("product_id", "_day").agg(F.collect_set("sale_price").alias("_suspect"))
+    groups = price_groups(stg).join(suspect, ["product_id", "_day"], "left")
+    kept = groups.where(~F.coalesce(F.array_contains("_suspect", F.col("sale_price")), F.lit(False)))
+    return history_of_ends(ends_of_days(rows_of_groups(kept), [F.col("_at")]))
 
 
 def repair_price_errors(stg: DataFrame, quarantine: str, fact: str, factor: float = 10.0) -> DataFrame:
