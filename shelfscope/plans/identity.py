@@ -20,6 +20,7 @@ def product_link_keys(dim: DataFrame) -> DataFrame:
     title_key = F.when((name != "") & (brand != ""), F.concat(F.lit("t\u0001"), name, F.lit("\u0001"), brand))
     url_key = F.when(url != "", F.concat(F.lit("u\u0001"), url))
     keys = dim.select("product_id", F.explode(F.array(title_key, url_key)).alias("key")).where(F.col("key").isNotNull())
+    keys = materialize(keys, "link-keys")  # read twice below; the dimension behind it is computed once
     # Only keys shared by at least two products can link anything. They are written before the
     # join, so that Spark can split a key that very many products share.
     shared = materialize(keys.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key"), "shared-keys")

@@ -32,3 +32,11 @@ def test_merged_history_and_report(spark, scratch, name):
 
 def test_no_listings(spark, scratch):
     assert identity.merge_duplicate_listings(jobs.build_staging(spark, table_folder("sf0.001")).limit(0), f"{scratch}/fact").count() == 0
+
+
+def test_link_keys_are_taken_from_the_dimension_once(spark, scratch):
+    rows = [("a", "Lamp", "Lumo", None), ("b", "lamp", "LUMO", None), ("c", "Chair", "Lumo", None)]
+    spark.createDataFrame(rows, "product_id string, product_name string, brand_name string, product_url string").write.parquet(f"{scratch}/dim")
+    keys = identity.product_link_keys(spark.read.parquet(f"{scratch}/dim"))
+    assert {r["product_id"] for r in keys.collect()} == {"a", "b"}
+    assert not [f for f in keys.inputFiles() if f"{scratch}/dim" in f]
