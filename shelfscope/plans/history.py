@@ -9,11 +9,11 @@ in that order and only afterwards is one row (the first) kept per product and
 date; with ``dedupe_first`` rows are deduplicated first and compared only with
 each other.
 
-Scale. One product can hold a tenth or more of all rows, so a product's rows never go
-through one window task. Rows are dealt by product and day and put in order there. Of each
-day only the first row and the last three go on, which is all that later rows ask for: the
-row before, and the prices of the three before. The raw table is read and parsed once, and the
-window over a product has at most four rows for each day of the calendar.
+Scale. Rows are shuffled once, by product, and put in order there. But one product can hold a
+tenth or more of all rows, which must not go through one window task. Rows of such large products
+are first dealt by product and day and put in order there. Of each day only the first row and
+the last three go on, which is all that later rows ask for: the row before, and the prices of the
+three before. So the window over a large product has at most four rows for each day of the calendar.
 
 Price groups (`price_groups`) serve tables that are merged batch by batch.
 """
@@ -52,6 +52,10 @@ _UNDATED_DAY = -(2**31)
 ROW_COLUMNS = ["source_file", "snapshot_date", "product_name", "brand_name", "category", "listed_price", "currency", "rating", "review_count", "in_stock"]
 # Rows in the four-snapshot range: the current row and this many before it.
 RANGE_PRECEDING = 3
+# Products are large when those of their slot hold more rows than this, and more than this share of all.
+LARGE_ROWS = 10_000
+LARGE_SHARE = 0.001
+_SLOTS = 16384
 
 
 def tie_order() -> list[Column]:
@@ -129,16 +133,34 @@ def ends_of_days(rows: DataFrame, order: list[Column] | None = None) -> DataFram
     return placed.where("_at = 1 OR _later IS NULL").drop("_later")
 
 
+def _compared(rows: DataFrame, order: list[Column], first_of_day: Column, *more: str) -> DataFrame:
+    """The fact rows of the rows that are first of their day, compared with those before them in the product."""
+    w = Window.partitionBy("product_id").orderBy(*order)
+    frame, sale = w.rowsBetween(-RANGE_PRECEDING, 0), F.col("sale_price")
+    seen = rows.withColumns({"_day_before": F.lag("_day").over(w), "_sale": F.lag(sale).over(w), "_rating": F.lag("rating").over(w),
+                             "_reviews": F.lag("review_count").over(w), "_high": F.max(sale).over(frame), "_low": F.min(sale).over(frame)})
+    changes = _changes(F.col("_sale"), F.col("_rating"), F.col("_reviews"), r2(F.col("_high") - F.col("_low")))
+    return _finish(seen.where(first_of_day).select("*", *changes), *more)
+
+
 def history_of_ends(ends: DataFrame, *more: str) -> DataFrame:
     """The fact rows of days of which the ends are given. Columns named in `more` are kept."""
-    w = Window.partitionBy("product_id").orderBy("_day", "_at")
-    frame, sale = w.rowsBetween(-RANGE_PRECEDING, 0), F.col("sale_price")
     # Listed before the window, so that what only orders rows goes no further.
     rows = ends.select("product_id", "_day", "_at", "sale_price", *ROW_COLUMNS, *more)
-    seen = rows.withColumns({"_sale": F.lag(sale).over(w), "_rating": F.lag("rating").over(w), "_reviews": F.lag("review_count").over(w),
-                             "_high": F.max(sale).over(frame), "_low": F.min(sale).over(frame)})
-    changes = _changes(F.col("_sale"), F.col("_rating"), F.col("_reviews"), r2(F.col("_high") - F.col("_low")))
-    return _finish(seen.where("_at = 1").select("*", *changes), *more)
+    return _compared(rows, [F.col("_day"), F.col("_at")], F.col("_at") == 1, *more)
+
+
+def _slot() -> Column:
+    """A number for each product, which few others share."""
+    return F.pmod(F.xxhash64("product_id"), F.lit(_SLOTS)).cast("int")
+
+
+def large_slots(stg: DataFrame, rows: int = LARGE_ROWS) -> list[int]:
+    """The slots of large products, of which there are at most 1 / LARGE_SHARE."""
+    counts = stg.groupBy(_slot().alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
+    large = counts.where(F.col("n") > rows).crossJoin(F.broadcast(total)).where(F.col("n") > F.col("total") * LARGE_SHARE)
+    return [r["slot"] for r in large.select("slot").collect()]
 
 
 def inverted_text(c: Column) -> Column:
@@ -217,9 +239,17 @@ def _history_deduped_first(stg: DataFrame) -> DataFrame:
     )
 
 
-def build_price_history(stg: DataFrame, dedupe_first: bool = False) -> DataFrame:
+def build_price_history(stg: DataFrame, dedupe_first: bool = False, large_rows: int = LARGE_ROWS) -> DataFrame:
     """The 20-column fact table from staging rows; see the module notes."""
-    return _finish(_history_deduped_first(stg)) if dedupe_first else history_of_ends(ends_of_days(_with_day(stg)))
+    if dedupe_first:
+        return _finish(_history_deduped_first(stg))
+    large, rows = large_slots(stg, large_rows), _with_day(stg)
+    new_day = ~F.col("_day").eqNullSafe(F.col("_day_before"))
+    order = [F.col("_day"), *tie_order()]
+    if not large:
+        return _compared(rows, order, new_day)
+    in_large = _slot().isin(large)
+    return _compared(rows.where(~in_large), order, new_day).unionByName(history_of_ends(ends_of_days(rows.where(in_large))))
 
 
 def write_price_history(fact: DataFrame, path: str) -> None:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.plans.history import build_price_history, day_key, ends_of_days, history_of_ends
+from shelfscope.plans.history import build_price_history, day_key, ends_of_days, history_of_ends, large_slots
 from shelfscope.schemas import STAGING_SCHEMA
 
 
@@ -106,13 +106,15 @@ def test_modes_agree_without_same_day_repeats(spark):
 
 
 def test_rows_are_shuffled_once_and_without_what_the_result_leaves_out(spark, capsys):
-    """The page address only orders rows, so it goes no further than the first shuffle."""
-    build_price_history(staging_rows(spark, GAP_CASE)).explain("formatted")
-    nodes = capsys.readouterr().out.split("\n\n")
-    shuffled = [node.split("\n")[1] for node in nodes if ") Exchange" in node.split("\n")[0]]
-    assert len(shuffled) == 2
-    assert sum("product_url" in columns for columns in shuffled) == 1
-    assert not any("_first" in columns or "_last" in columns for columns in shuffled)
+    """The page address only orders rows, so it goes no further than the first shuffle, the only one unless a product is large."""
+    stg = staging_rows(spark, GAP_CASE)
+    for fact, shuffles in ((build_price_history(stg), 1), (history_of_ends(ends_of_days(stg.withColumn("_day", day_key()))), 2)):
+        fact.explain("formatted")
+        nodes = capsys.readouterr().out.split("\n\n")
+        shuffled = [node.split("\n")[1] for node in nodes if ") Exchange" in node.split("\n")[0]]
+        assert len(shuffled) == shuffles
+        assert sum("product_url" in columns for columns in shuffled) == 1
+        assert not any("_first" in columns or "_last" in columns for columns in shuffled)
 
 
 def test_a_day_hands_on_four_rows_however_many_it_has(spark):
@@ -122,3 +124,12 @@ def test_a_day_hands_on_four_rows_however_many_it_has(spark):
     ends = ends_of_days(halves[0].unionByName(halves[1])).cache()
     assert [r["count"] for r in ends.groupBy("_day").count().collect()] == [4, 4, 4]
     assert sorted(map(tuple, history_of_ends(ends).collect()), key=repr) == sorted(map(tuple, build_price_history(stg).collect()), key=repr)
+
+
+def test_large_and_small_products_have_the_same_history(spark):
+    # Made-up histories: P has far more rows than Q, on the same days, some of them undated or equal.
+    rows = [("P", f"2025-01-{1 + i % 9:02d}" if i % 10 else None, 5 + i * 7 % 11, 20, 4.0 + i % 3 / 10, i * 13 % 50) for i in range(90)]
+    stg = staging_rows(spark, rows + [("Q", *r[1:]) for r in GAP_CASE])
+    assert len(large_slots(stg, rows=50)) == 1 and len(large_slots(stg, rows=0)) == 2 and large_slots(stg) == []
+    alone, mixed, dealt = ([tuple(r) for r in build_price_history(stg, large_rows=n).orderBy("product_id", "snapshot_date").collect()] for n in (1000, 50, 0))
+    assert alone == mixed == dealt and len(alone) == 10 + len(GAP_CASE)
