@@ -64,7 +64,7 @@ def build_attribute_history(fact: DataFrame) -> DataFrame:
 
 def write_dimension(dim: DataFrame, path: str) -> None:
     """Replace a dimension table at `path` in full."""
-    dim.write.mode("overwrite").parquet(path)
+    dim.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 # The product dimension in plain SQL.

@@ -254,7 +254,7 @@ def build_price_history(stg: DataFrame, dedupe_first: bool = False, large_rows:
 
 def write_price_history(fact: DataFrame, path: str) -> None:
     """Replace the fact table at `path` in full."""
-    fact.select(*FACT_COLUMNS).write.mode("overwrite").parquet(path)
+    fact.select(*FACT_COLUMNS).write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 TIE_SQL = ", ".join([f"{c} DESC NULLS LAST" for c in TIE_DESC] + [f"{c} ASC NULLS LAST" for c in TIE_ASC])

@@ -31,7 +31,7 @@ def rebuild_models(raw: DataFrame, warehouse: str) -> DataFrame:
     stg = build_staging(raw)
     stg.createOrReplaceTempView(STAGING_MODEL)
     scratch = Scratch(spark)
-    staged = scratch.write(spark.table(STAGING_MODEL), "staging")
+    staged = scratch.write(spark.table(STAGING_MODEL), "staging", "zstd")
     paths = model_paths(warehouse)
     write_price_history(build_price_history(staged), paths[FACT_MODEL])
     write_dimension(build_product_dimension(staged), paths[PRODUCT_DIM_MODEL])
