@@ -51,15 +51,15 @@ def publish_dashboard(raw: DataFrame, target: str) -> DataFrame:
     spark, scratch = raw.sparkSession, Scratch(raw.sparkSession)
     last = _last_run(spark, target)
     run, place = (1, 0) if last is None else last.select(F.col("run") + 1, 1 - F.col("place")).first()
-    staged = scratch.write(build_staging(raw), "staged")
-    fact = scratch.write(build_price_history(staged), "fact")
-    cur = scratch.write(market.current_catalog(fact), "catalog")
+    staged = scratch.write(build_staging(raw), "staged", "zstd")
+    fact = scratch.write(build_price_history(staged), "fact", "zstd")
+    cur = scratch.write(market.current_catalog(fact), "catalog", "zstd")
     dim = build_product_dimension(staged)
     counts = []
     for page, names in PAGES.items():
         for name in names:
             path = f"{target}/tables-{place}/{name}"
-            _visual(name, fact, cur, dim).write.mode("overwrite").parquet(path)
+            _visual(name, fact, cur, dim).write.mode("overwrite").option("compression", "zstd").parquet(path)
             counts.append(spark.read.parquet(path).agg(
                 F.lit(run).cast("bigint").alias("run"), F.lit(place).alias("place"), F.lit(page).alias("page"),
                 F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")))
