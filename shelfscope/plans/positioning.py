@@ -48,7 +48,8 @@ def undominated(price: np.ndarray, rating: np.ndarray, reviews: np.ndarray) -> n
 def best_offers_by_category(cur: DataFrame, parts: int = 64) -> DataFrame:
     """category, product_id, product_name, sale_price, rating and review_count of the products
     that no other of their category beats. Of equal offers all stay."""
-    products = cur.where("sale_price > 0 AND rating BETWEEN 0 AND 5 AND review_count IS NOT NULL").select("category", "product_id", "product_name", *OFFER)
+    rated = cur.where("sale_price > 0 AND rating BETWEEN 0 AND 5 AND review_count IS NOT NULL")
+    products = materialize(rated.select("category", "product_id", "product_name", *OFFER), "offers", "zstd")  # read twice below
     offers = products.select("category", *OFFER).distinct()
 
     def skyline(rows: pd.DataFrame) -> pd.DataFrame:

@@ -70,3 +70,10 @@ def test_jobs_run_on_the_tables(spark):
     tiers = jobs.natural_price_tiers(spark, folder).groupBy().sum("products").first()[0]
     assert tiers == jobs.current_catalog(spark, folder).where("sale_price > 0").count()
     assert jobs.best_offers_by_category(spark, folder).count() > 0 and jobs.price_level_shifts(spark, folder).columns[0] == "product_id"
+
+
+def test_best_offers_compute_the_catalog_once(spark, capsys):
+    """The result reads written offers, so what the catalog was made from is not computed again."""
+    cur = spark.createDataFrame([("Tools", "P", "Hammer", 5.0, 4.0, 10)], CATALOG).distinct()
+    best_offers_by_category(cur).explain()
+    assert "HashAggregate" not in capsys.readouterr().out
